@@ -25,3 +25,11 @@ def format_date_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each app row's Last Updated date and its ISO text."""
     apps = app_listings(spark, tables_dir).select("last_updated")
     return apps.withColumn("iso", V.format_date_iso(F.col("last_updated")))
+
+
+def enforce_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App rows checked against the app table's declared fields before any write."""
+    from storefeed.tables import catalog
+
+    fields = read_table(spark, tables_dir, "schema_fields")
+    return catalog.enforce_declared_contract(app_listings(spark, tables_dir), fields, "app_listings")
