@@ -1,0 +1,32 @@
+"""Replay-safe micro-batch writes.
+
+Structured Streaming replays the last micro-batch after a restart if its
+commit was not recorded. A ``foreachBatch`` writer that appends to a plain
+table would then append the batch twice. The ledger records, beside the
+query's checkpoint, each batch id whose rows are in the target; a replayed
+batch already in the ledger is skipped.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
+
+
+class BatchLedger:
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark = spark
+        self.path = os.path.join(checkpoint, "appended_batches")
+
+    def done(self, batch_id: int) -> bool:
+        try:
+            seen = self.spark.read.parquet(self.path).where(f"batch_id = {int(batch_id)}")
+        except AnalysisException:
+            return False
+        return not seen.isEmpty()
+
+    def record(self, batch_id: int) -> None:
+        row = self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
+        row.coalesce(1).write.mode("append").parquet(self.path)
