@@ -85,3 +85,17 @@ def count_quotes(text: Column | str) -> Column:
     """Number of double-quote characters in the text."""
     t = _col(text)
     return F.length(t) - F.length(F.translate(t, '"', ""))
+
+
+# Each cell of a record, found after a comma that is prefixed to the record.
+CELL_AFTER_COMMA = r"(?s),(" + CELL + r")"
+
+
+def record_values(record: Column | str) -> Column:
+    """Field values of a record as a forgiving CSV reader gives them.
+
+    Text after a closing quote is appended to the field, an unclosed quote
+    runs to the end of the record, and quoted fields may hold line feeds.
+    """
+    cells = F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(CELL_AFTER_COMMA), 1)
+    return F.transform(cells, unquote)
