@@ -42,37 +42,46 @@ def typed_lenient(values: str) -> dict[str, Column]:
     return {name: out[name] for name in APP_COLUMNS}
 
 
-def judge_lenient(df: DataFrame, value: str = "value") -> DataFrame:
-    """Judge each line (or record) alone under the lenient profile.
+def lenient_outcome(value: Column, well_formed: Column, values: str) -> tuple[Column, Column, dict[str, Column]]:
+    """``(outcome, reason, typed columns)`` of one line under the lenient profile.
 
-    Adds ``outcome`` (``empty``, ``header``, ``rejected`` or ``kept``),
-    ``reason`` for rejects, and the 13 typed app columns for kept lines.
-    Every input row gives exactly one output row.
+    ``well_formed`` and ``values`` are the line's split (see
+    ``records.with_split``); ``outcome`` is ``empty``, ``header``,
+    ``rejected`` or ``kept``.
     """
-    split = records.with_split(df, value)
-    v = F.col(value)
-    n = F.size("_values")
-    typed = typed_lenient("_values")
+    n = F.size(values)
+    typed = typed_lenient(values)
     reason = (
-        F.when(~F.col("_well_formed"), F.lit("malformed"))
+        F.when(~well_formed, F.lit("malformed"))
         .when(n < records.WIDTH, F.lit("too_few_fields"))
         .when(typed["reviews"].isNull(), F.lit("reviews"))
-        .when(_field("_values", "size") == "", F.lit("size"))
+        .when(_field(values, "size") == "", F.lit("size"))
         .when(typed["price"].isNull(), F.lit("price"))
     )
     outcome = (
-        F.when(v == "", F.lit("empty"))
-        .when(v == F.lit(HEADER_LINE), F.lit("header"))
+        F.when(value == "", F.lit("empty"))
+        .when(value == F.lit(HEADER_LINE), F.lit("header"))
         .when(reason.isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("kept"))
     )
-    judged = split.select(
+    return outcome, F.when(outcome == "rejected", reason), typed
+
+
+def judge_lenient(df: DataFrame, value: str = "value") -> DataFrame:
+    """Judge each line (or record) alone under the lenient profile.
+
+    Adds ``outcome`` (``empty``, ``header``, ``rejected`` or ``kept``),
+    ``reason`` for rejects, and the 13 typed app columns for kept lines.
+    Every input row gives exactly one output row.
+    """
+    split = records.with_split(df, value)
+    outcome, reason, typed = lenient_outcome(F.col(value), F.col("_well_formed"), "_values")
+    return split.select(
         *df.columns,
         outcome.alias("outcome"),
-        F.when(outcome == "rejected", reason).alias("reason"),
+        reason.alias("reason"),
         *[F.when(outcome == "kept", col).alias(name) for name, col in typed.items()],
     )
-    return judged
 
 
 def clean_lenient(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -96,44 +105,51 @@ def rejected_rows(df: DataFrame, value: str = "value", keep: list[str] | None =
 NAN_TEXT = r"(?i)\A[\x00-\x20]*[+-]?nan[\x00-\x20]*\z"
 
 
-def clean_strict(df: DataFrame, fields: str = "fields") -> DataFrame:
-    """Convert padded records under the strict profile and mark failures.
+def strict_conversion(fields: str) -> tuple[Column, dict[str, Column]]:
+    """``(ok, columns)`` of a padded record under the strict profile.
 
-    A record fails (``ok`` false, converted columns null) when Rating is
-    missing, empty or not a number (NaN gives null), Size or Price do not
-    convert, Installs is not a 64-bit integer, or Last Updated is not a full
-    ``Month d, yyyy`` date. Reviews stays text; other fields stay as split.
+    A record fails (``ok`` false) when Rating is missing, empty or not a
+    number (NaN gives null), Size or Price do not convert, Installs is not a
+    64-bit integer, or Last Updated is not a full ``Month d, yyyy`` date.
+    Converted columns are null on failure; Reviews stays text; other fields
+    stay as split.
     """
     def f(name: str) -> Column:
         return _field(fields, name)
 
     rating_text = f("rating")
-    rating_is_nan = rating_text.rlike(NAN_TEXT)
     rating = V.clean_rating(rating_text)
-    rating_ok = rating_text.isNotNull() & (rating_text != "") & (rating_is_nan | rating.isNotNull())
+    rating_ok = rating_text.isNotNull() & (rating_text != "") & (rating_text.rlike(NAN_TEXT) | rating.isNotNull())
     size, size_ok = V.size_mb_strict(f("size"))
-    size_ok = f("size").isNotNull() & size_ok
     price = V.clean_price(f("price"))
     installs = V.clean_installs(f("installs"), bits=64)
     last_updated = V.parse_date_strict(f("last_updated"))
     ok = F.coalesce(
-        rating_ok & size_ok & price.isNotNull() & installs.isNotNull() & last_updated.isNotNull(),
+        rating_ok & f("size").isNotNull() & size_ok & price.isNotNull() & installs.isNotNull()
+        & last_updated.isNotNull(),
         F.lit(False),
     )
-    converted = {
-        "rating": rating,
-        "size": size,
-        "price": price,
-        "installs": installs,
-        "last_updated": last_updated,
-    }
-    cols = []
-    for name in APP_COLUMNS:
-        if name in converted:
-            cols.append(F.when(ok, converted[name]).alias(name))
-        else:
-            cols.append(f(name).alias(name))
-    return df.select(*[c for c in df.columns if c != fields], ok.alias("ok"), *cols)
+    converted = {"rating": rating, "size": size, "price": price, "installs": installs, "last_updated": last_updated}
+    cols = {name: (F.when(ok, converted[name]) if name in converted else f(name)) for name in APP_COLUMNS}
+    return ok, cols
+
+
+def clean_strict(df: DataFrame, fields: str = "fields") -> DataFrame:
+    """Convert padded records under the strict profile and mark failures (see ``strict_conversion``)."""
+    ok, cols = strict_conversion(fields)
+    return df.select(
+        *[c for c in df.columns if c != fields],
+        ok.alias("ok"),
+        *[col.alias(name) for name, col in cols.items()],
+    )
+
+
+def strict_outcome(line_no: Column, value: Column, fields: str) -> Column:
+    """``drop``, ``fail`` or ``kept`` of a line in a strict load, from its padded fields."""
+    ok, cols = strict_conversion(fields)
+    reviews_ok = V.integer_number(cols["reviews"], bits=64).isNotNull()
+    dropped = (line_no == 1) | (value == "") | records.numeric_category(cols["category"])
+    return F.when(dropped, F.lit("drop")).when(~ok | ~reviews_ok, F.lit("fail")).otherwise(F.lit("kept"))
 
 
 def strict_records(lines: DataFrame, line_no: str = "line_no", value: str = "value") -> DataFrame:

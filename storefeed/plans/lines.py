@@ -115,40 +115,35 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each line, what the lenient, strict and step profiles do with it.
 
-    Lenient and strict outcomes depend on the line alone (and its position).
-    The step outcome also depends on the file: a file not starting with the
-    header, or holding a row over 13 fields or one the step cleaner refuses,
-    fails as a whole.
+    One narrow pass: each line is split once (as a checked line and as the
+    step reader's cells) and all three outcomes are expressions over that
+    split, so the report needs no join and no shuffle.
     """
+    return profile_outcomes(listing_lines(spark, tables_dir))
+
+
+def profile_outcomes(lines: DataFrame) -> DataFrame:
+    """``(source_file, line_no, lenient, strict, step)`` for every line."""
+    from storefeed.functions import csvtext
     from storefeed.plans import step as step_plan
 
-    lines = listing_lines(spark, tables_dir)
-    lenient = cleaning.judge_lenient(lines).select(
+    split = lines.select(
+        *KEY, "value",
+        F.inline(F.array(F.struct(
+            csvtext.is_well_formed("value").alias("_well_formed"),
+            csvtext.field_values("value").alias("_values"),
+            csvtext.record_values("value").alias("_cells"),
+        ))),
+    ).withColumn("_padded", csvtext.pad_fields(F.col("_values"), records.WIDTH))
+    v, n = F.col("value"), F.col("line_no")
+    lenient, _, _ = cleaning.lenient_outcome(v, F.col("_well_formed"), "_values")
+    return split.select(
         *KEY,
-        F.when(F.col("outcome").isin("empty", "header"), F.lit("drop"))
-        .when(F.col("outcome") == "rejected", F.lit("reject"))
-        .otherwise(F.lit("kept")).alias("lenient"),
-    )
-    return lenient.join(_strict_outcome(lines), KEY, "left").join(
-        step_plan.step_outcome_per_line(lines), KEY, "left"
-    ).select(*KEY, "lenient", "strict", "step")
-
-
-def _strict_outcome(lines: DataFrame) -> DataFrame:
-    padded = records.split_padded(lines)
-    converted = cleaning.clean_strict(padded)
-    reviews_ok = V.integer_number(F.col("reviews"), bits=64).isNotNull()
-    dropped = (
-        (F.col("line_no") == 1)
-        | (F.col("value") == "")
-        | records.numeric_category(F.col("category"))
-    )
-    strict = (
-        F.when(dropped, F.lit("drop"))
-        .when(~F.col("ok") | ~reviews_ok, F.lit("fail"))
-        .otherwise(F.lit("kept"))
+        F.when(lenient.isin("empty", "header"), F.lit("drop"))
+        .when(lenient == "rejected", F.lit("reject")).otherwise(F.lit("kept")).alias("lenient"),
+        cleaning.strict_outcome(n, v, "_padded").alias("strict"),
+        step_plan.step_outcome(n, v, "_cells").alias("step"),
     )
-    return converted.select(*KEY, strict.alias("strict"))
 
 
 # ------------------------------------------------------------ single fields

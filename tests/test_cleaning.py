@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storefeed.operators import cleaning
 from storefeed.plans import batch, lines as line_plans
-from storefeed.plans import step
 from storefeed.schemas import HEADER_LINE
 
 BASE = ["Sketch Pad", "ART", "4.1", "120", "19M", '"10,000+"', "Free", "0", "Everyone",
@@ -63,18 +62,14 @@ CASES = [
 def outcomes(spark):
     data = [("f.csv", 1, HEADER_LINE)] + [("f.csv", i + 2, c[1]) for i, c in enumerate(CASES)]
     lines = spark.createDataFrame(data, "source_file string, line_no long, value string")
-    lenient = cleaning.judge_lenient(lines).select("line_no", "outcome")
-    strict = line_plans._strict_outcome(lines)
-    stepped = step.step_outcome_per_line(lines)
-    joined = lenient.join(strict, "line_no").join(stepped, "line_no").collect()
-    return {r.line_no: r for r in joined}
+    return {r.line_no: r for r in line_plans.profile_outcomes(lines).collect()}
 
 
 @pytest.mark.parametrize("i,case", list(enumerate(CASES)), ids=[c[0] for c in CASES])
 def test_profile_outcomes(outcomes, i, case):
     _, _, lenient, strict, stepped = case
     r = outcomes[i + 2]
-    assert {"kept": "kept", "rejected": "reject", "empty": "drop", "header": "drop"}[r.outcome] == lenient
+    assert r.lenient == lenient
     assert r.strict == strict
     assert r.step == stepped
 

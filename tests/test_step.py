@@ -30,12 +30,12 @@ def python_records(values):
     return [r for r in csv.reader(io.StringIO(text, newline="")) if r]
 
 
-@pytest.mark.parametrize("block", [1, 2, 3, 1 << 20])
-def test_assemble_records_matches_python_reader(spark, block):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_assemble_records_matches_python_reader(spark, broadcast_rows):
     values = [
         "a,b,c", "", '"multi', 'line",x', "plain", '"three', "", 'lines",y', '"a ""q""",z', "   ", "last",
     ]
-    got = multiline.assemble_records(lines_df(spark, {"f": values}), block_lines=block) \
+    got = multiline.assemble_records(lines_df(spark, {"f": values}), broadcast_rows=broadcast_rows) \
         .orderBy("record_no").collect()
     from storefeed.functions import csvtext
     split = spark.createDataFrame([(r.record,) for r in got], "record string") \
@@ -46,21 +46,10 @@ def test_assemble_records_matches_python_reader(spark, block):
 
 
 def test_unclosed_quote_marks_record(spark):
-    got = multiline.assemble_records(lines_df(spark, {"f": ["a", '"open', "rest"]}), block_lines=2).collect()
+    got = multiline.assemble_records(lines_df(spark, {"f": ["a", '"open', "rest"]})).collect()
     assert sorted((r.first_line, r.unclosed) for r in got) == [(1, False), (2, True)]
 
 
-def test_running_total_blocks(spark):
-    df = spark.createDataFrame([("f", i, i % 3) for i in range(1, 50)] + [("g", 5, 7)],
-                               "p string, o long, v long")
-    out = {(r.p, r.o): r.t for r in multiline.running_total(df, "p", "o", "v", "t", block_lines=4).collect()}
-    acc = 0
-    for i in range(1, 50):
-        acc += i % 3
-        assert out[("f", i)] == acc
-    assert out[("g", 5)] == 7
-
-
 def test_step_read_and_file_failures(spark):
     files = {
         "ok.csv": [HEADER_LINE, GOOD, GOOD.replace("4.0 and up", "NaN"), "", GOOD.replace("Sketch Pad", '"Pad\nTwo"')],
