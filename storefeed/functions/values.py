@@ -16,16 +16,18 @@ DECIMAL = r"\A[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?
 # An integer: optional sign and ASCII digits, nothing else.
 INTEGER = r"\A[+-]?[0-9]+\z"
 
-# English month names, full and three-letter forms, as accepted in Last Updated.
+# English month names, in calendar order.
 FULL_MONTHS = (
     "january|february|march|april|may|june|july|august|september|october|november|december"
 )
-SHORT_MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 # Three-letter month keys in calendar order; a key's offset / 3 + 1 is its month.
 MONTH_KEYS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
+# A month as its full name or its first three letters: "jan(?:uary)?", "may(?:)?".
+FULL_OR_SHORT = "|".join(m[:3] + "(?:" + m[3:] + ")?" for m in FULL_MONTHS.split("|"))
+
 STRICT_DATE = r"(?i)\A(" + FULL_MONTHS + r") ([0-9]{1,2}), ([0-9]{4})\z"
-LENIENT_DATE = r"(?i)\A(" + FULL_MONTHS + "|" + SHORT_MONTHS + r") ([0-9]+), ([0-9]{4})"
+LENIENT_DATE = r"(?i)\A(" + FULL_OR_SHORT + r") ([0-9]+), ([0-9]{4})"
 
 
 def _col(c: Column | str) -> Column:
@@ -154,7 +156,7 @@ def parse_date_lenient(c: Column | str) -> Column:
     first = F.try_to_date(F.concat_ws("-", year, month.cast("string"), F.lit("1")), "yyyy-M-d")
     # Days beyond about 10 million would leave the range of dates; they stay unread.
     in_range = day.between(-10_000_000, 10_000_000)
-    return F.when(c.rlike(LENIENT_DATE) & in_range, F.date_add(first, day - F.lit(1)))
+    return F.when(c.rlike(LENIENT_DATE), F.when(in_range, F.date_add(first, day - F.lit(1))))
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -42,15 +42,17 @@ def typed_lenient(values: str) -> dict[str, Column]:
     return {name: out[name] for name in APP_COLUMNS}
 
 
-def lenient_outcome(value: Column, well_formed: Column, values: str) -> tuple[Column, Column, dict[str, Column]]:
+def lenient_outcome(value: Column, well_formed: Column, values: str,
+                    typed: dict[str, Column] | None = None) -> tuple[Column, Column, dict[str, Column]]:
     """``(outcome, reason, typed columns)`` of one line under the lenient profile.
 
     ``well_formed`` and ``values`` are the line's split (see
-    ``records.with_split``); ``outcome`` is ``empty``, ``header``,
+    ``records.with_split``); ``typed`` are its typed columns, computed from
+    ``values`` when not given. ``outcome`` is ``empty``, ``header``,
     ``rejected`` or ``kept``.
     """
     n = F.size(values)
-    typed = typed_lenient(values)
+    typed = typed or typed_lenient(values)
     reason = (
         F.when(~well_formed, F.lit("malformed"))
         .when(n < records.WIDTH, F.lit("too_few_fields"))
@@ -72,15 +74,23 @@ def judge_lenient(df: DataFrame, value: str = "value") -> DataFrame:
 
     Adds ``outcome`` (``empty``, ``header``, ``rejected`` or ``kept``),
     ``reason`` for rejects, and the 13 typed app columns for kept lines.
-    Every input row gives exactly one output row.
+    Every input row gives exactly one output row. The split and each typed
+    value are computed once per line, in two generator stages; outcome and
+    reason are then cheap expressions over their results.
     """
     split = records.with_split(df, value)
-    outcome, reason, typed = lenient_outcome(F.col(value), F.col("_well_formed"), "_values")
-    return split.select(
+    converted = {f"_t_{name}": col for name, col in typed_lenient("_values").items()
+                 if name not in TEXT_COLUMNS}
+    split = records.materialize(split, converted)
+    typed = {name: (F.col(f"_t_{name}") if f"_t_{name}" in converted else _field("_values", name))
+             for name in APP_COLUMNS}
+    outcome, reason, typed = lenient_outcome(F.col(value), F.col("_well_formed"), "_values", typed)
+    judged = records.materialize(split, {"outcome": outcome, "reason": reason})
+    return judged.select(
         *df.columns,
-        outcome.alias("outcome"),
-        reason.alias("reason"),
-        *[F.when(outcome == "kept", col).alias(name) for name, col in typed.items()],
+        "outcome",
+        "reason",
+        *[F.when(F.col("outcome") == "kept", col).alias(name) for name, col in typed.items()],
     )
 
 
@@ -105,50 +115,69 @@ def rejected_rows(df: DataFrame, value: str = "value", keep: list[str] | None =
 NAN_TEXT = r"(?i)\A[\x00-\x20]*[+-]?nan[\x00-\x20]*\z"
 
 
-def strict_conversion(fields: str) -> tuple[Column, dict[str, Column]]:
-    """``(ok, columns)`` of a padded record under the strict profile.
+STRICT_CONVERTED = ["rating", "size", "price", "installs", "last_updated"]
 
-    A record fails (``ok`` false) when Rating is missing, empty or not a
-    number (NaN gives null), Size or Price do not convert, Installs is not a
-    64-bit integer, or Last Updated is not a full ``Month d, yyyy`` date.
-    Converted columns are null on failure; Reviews stays text; other fields
-    stay as split.
+
+def strict_parts(fields: str) -> dict[str, Column]:
+    """Conversions of a padded record under the strict profile, and their checks.
+
+    Keys: the five converted columns, plus ``rating_ok`` and ``size_ok``.
     """
     def f(name: str) -> Column:
         return _field(fields, name)
 
     rating_text = f("rating")
     rating = V.clean_rating(rating_text)
-    rating_ok = rating_text.isNotNull() & (rating_text != "") & (rating_text.rlike(NAN_TEXT) | rating.isNotNull())
     size, size_ok = V.size_mb_strict(f("size"))
-    price = V.clean_price(f("price"))
-    installs = V.clean_installs(f("installs"), bits=64)
-    last_updated = V.parse_date_strict(f("last_updated"))
-    ok = F.coalesce(
-        rating_ok & f("size").isNotNull() & size_ok & price.isNotNull() & installs.isNotNull()
-        & last_updated.isNotNull(),
-        F.lit(False),
-    )
-    converted = {"rating": rating, "size": size, "price": price, "installs": installs, "last_updated": last_updated}
-    cols = {name: (F.when(ok, converted[name]) if name in converted else f(name)) for name in APP_COLUMNS}
-    return ok, cols
+    return {
+        "rating": rating,
+        "rating_ok": rating_text.isNotNull() & (rating_text != "") & (rating_text.rlike(NAN_TEXT) | rating.isNotNull()),
+        "size": size,
+        "size_ok": f("size").isNotNull() & size_ok,
+        "price": V.clean_price(f("price")),
+        "installs": V.clean_installs(f("installs"), bits=64),
+        "last_updated": V.parse_date_strict(f("last_updated")),
+    }
+
+
+def strict_ok(parts: dict[str, Column]) -> Column:
+    """A record converts under the strict profile: Rating and Size pass their checks,
+    and Price, Installs and Last Updated all convert.
+    """
+    ok = (parts["rating_ok"] & parts["size_ok"] & parts["price"].isNotNull()
+          & parts["installs"].isNotNull() & parts["last_updated"].isNotNull())
+    return F.coalesce(ok, F.lit(False))
+
+
+def _strict_stage(df: DataFrame, fields: str, prefix: str = "_s_") -> tuple[DataFrame, dict[str, Column]]:
+    parts = strict_parts(fields)
+    staged = records.materialize(df, {prefix + k: v for k, v in parts.items()})
+    return staged, {k: F.col(prefix + k) for k in parts}
 
 
 def clean_strict(df: DataFrame, fields: str = "fields") -> DataFrame:
-    """Convert padded records under the strict profile and mark failures (see ``strict_conversion``)."""
-    ok, cols = strict_conversion(fields)
-    return df.select(
-        *[c for c in df.columns if c != fields],
-        ok.alias("ok"),
-        *[col.alias(name) for name, col in cols.items()],
-    )
+    """Convert padded records under the strict profile and mark failures.
+
+    A record fails (``ok`` false, converted columns null) when Rating is
+    missing, empty or not a number (NaN gives null), Size or Price do not
+    convert, Installs is not a 64-bit integer, or Last Updated is not a full
+    ``Month d, yyyy`` date. Reviews stays text; other fields stay as split.
+    Conversions run once per record in a generator stage.
+    """
+    staged, parts = _strict_stage(df, fields)
+    ok = strict_ok(parts)
+    cols = [
+        (F.when(ok, parts[name]) if name in STRICT_CONVERTED else _field(fields, name)).alias(name)
+        for name in APP_COLUMNS
+    ]
+    return staged.select(*[c for c in df.columns if c != fields], ok.alias("ok"), *cols)
 
 
-def strict_outcome(line_no: Column, value: Column, fields: str) -> Column:
+def strict_outcome(line_no: Column, value: Column, fields: str, parts: dict[str, Column] | None = None) -> Column:
     """``drop``, ``fail`` or ``kept`` of a line in a strict load, from its padded fields."""
-    ok, cols = strict_conversion(fields)
-    reviews_ok = V.integer_number(cols["reviews"], bits=64).isNotNull()
-    dropped = (line_no == 1) | (value == "") | records.numeric_category(cols["category"])
+    ok = strict_ok(parts or strict_parts(fields))
+    reviews_ok = V.integer_number(_field(fields, "reviews"), bits=64).isNotNull()
+    dropped = (line_no == 1) | (value == "") | records.numeric_category(_field(fields, "category"))
     return F.when(dropped, F.lit("drop")).when(~ok | ~reviews_ok, F.lit("fail")).otherwise(F.lit("kept"))
 
 

@@ -33,6 +33,19 @@ def with_split(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
+def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The expressions run inside a generator, so expressions built on the new
+    columns read them as plain attributes: Catalyst cannot inline (and so
+    repeat) them into later conditions and projections.
+    """
+    if not columns:
+        return df
+    packed = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def split_checked(df: DataFrame, value: str = "value") -> DataFrame:
     """Split lines into their 13 fields by RFC 4180, flagging broken ones.
 
@@ -52,7 +65,7 @@ def split_checked(df: DataFrame, value: str = "value") -> DataFrame:
 
 def split_padded(df: DataFrame, value: str = "value") -> DataFrame:
     """Split lines into exactly 13 fields by position; absent trailing fields are null."""
-    return df.withColumn("fields", csvtext.pad_fields(csvtext.field_values(value), WIDTH))
+    return materialize(df, {"fields": csvtext.pad_fields(csvtext.field_values(value), WIDTH)})
 
 
 def explode_message_records(df: DataFrame, value: str = "value", record: str = "record") -> DataFrame:

@@ -123,26 +123,33 @@ def profile_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def profile_outcomes(lines: DataFrame) -> DataFrame:
-    """``(source_file, line_no, lenient, strict, step)`` for every line."""
+    """``(source_file, line_no, lenient, strict, step)`` for every line.
+
+    Three generator stages: the split; the typed values every profile needs;
+    then the outcomes, which only combine those values.
+    """
     from storefeed.functions import csvtext
     from storefeed.plans import step as step_plan
 
-    split = lines.select(
-        *KEY, "value",
-        F.inline(F.array(F.struct(
-            csvtext.is_well_formed("value").alias("_well_formed"),
-            csvtext.field_values("value").alias("_values"),
-            csvtext.record_values("value").alias("_cells"),
-        ))),
-    ).withColumn("_padded", csvtext.pad_fields(F.col("_values"), records.WIDTH))
+    split = records.materialize(lines.select(*KEY, "value"), {
+        "_well_formed": csvtext.is_well_formed("value"),
+        "_values": csvtext.field_values("value"),
+        "_cells": csvtext.record_values("value"),
+    })
+    lenient_typed = {k: v for k, v in cleaning.typed_lenient("_values").items() if k in ("reviews", "price")}
+    split = records.materialize(split, {f"_l_{k}": v for k, v in lenient_typed.items()})
+    split, strict_parts = cleaning._strict_stage(split, "_values")
+    split, step_parts = step_plan.step_stage(split, "_cells")
     v, n = F.col("value"), F.col("line_no")
-    lenient, _, _ = cleaning.lenient_outcome(v, F.col("_well_formed"), "_values")
+    typed = cleaning.typed_lenient("_values")
+    typed.update({k: F.col(f"_l_{k}") for k in lenient_typed})
+    lenient, _, _ = cleaning.lenient_outcome(v, F.col("_well_formed"), "_values", typed)
     return split.select(
         *KEY,
         F.when(lenient.isin("empty", "header"), F.lit("drop"))
         .when(lenient == "rejected", F.lit("reject")).otherwise(F.lit("kept")).alias("lenient"),
-        cleaning.strict_outcome(n, v, "_padded").alias("strict"),
-        step_plan.step_outcome(n, v, "_cells").alias("step"),
+        cleaning.strict_outcome(n, v, "_values", strict_parts).alias("strict"),
+        step_plan.step_outcome(n, v, "_cells", step_parts).alias("step"),
     )
 
 
