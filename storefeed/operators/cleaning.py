@@ -75,13 +75,14 @@ def judge_lenient(df: DataFrame, value: str = "value") -> DataFrame:
     Adds ``outcome`` (``empty``, ``header``, ``rejected`` or ``kept``),
     ``reason`` for rejects, and the 13 typed app columns for kept lines.
     Every input row gives exactly one output row. The split and each typed
-    value are computed once per line, in two generator stages; outcome and
-    reason are then cheap expressions over their results.
+    value are computed once per line: the split and the outcome in generator
+    stages, which every consumer needs, the typed values in a projection that
+    is pruned when a consumer does not read them.
     """
     split = records.with_split(df, value)
     converted = {f"_t_{name}": col for name, col in typed_lenient("_values").items()
                  if name not in TEXT_COLUMNS}
-    split = records.materialize(split, converted)
+    split = records.project_once(split, converted)
     typed = {name: (F.col(f"_t_{name}") if f"_t_{name}" in converted else _field("_values", name))
              for name in APP_COLUMNS}
     outcome, reason, typed = lenient_outcome(F.col(value), F.col("_well_formed"), "_values", typed)
@@ -151,7 +152,7 @@ def strict_ok(parts: dict[str, Column]) -> Column:
 
 def _strict_stage(df: DataFrame, fields: str, prefix: str = "_s_") -> tuple[DataFrame, dict[str, Column]]:
     parts = strict_parts(fields)
-    staged = records.materialize(df, {prefix + k: v for k, v in parts.items()})
+    staged = records.project_once(df, {prefix + k: v for k, v in parts.items()})
     return staged, {k: F.col(prefix + k) for k in parts}
 
 
@@ -162,7 +163,7 @@ def clean_strict(df: DataFrame, fields: str = "fields") -> DataFrame:
     missing, empty or not a number (NaN gives null), Size or Price do not
     convert, Installs is not a 64-bit integer, or Last Updated is not a full
     ``Month d, yyyy`` date. Reviews stays text; other fields stay as split.
-    Conversions run once per record in a generator stage.
+    Conversions run once per record, in their own projection.
     """
     staged, parts = _strict_stage(df, fields)
     ok = strict_ok(parts)

@@ -46,6 +46,16 @@ def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def project_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns in their own projection.
+
+    Catalyst keeps a projection separate when merging it would repeat a
+    non-trivial expression that later steps read more than once, so each
+    value is computed once; columns nobody reads are pruned away.
+    """
+    return df.select("*", *[col.alias(name) for name, col in columns.items()])
+
+
 def split_checked(df: DataFrame, value: str = "value") -> DataFrame:
     """Split lines into their 13 fields by RFC 4180, flagging broken ones.
 

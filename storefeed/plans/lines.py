@@ -125,8 +125,8 @@ def profile_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFram
 def profile_outcomes(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, lenient, strict, step)`` for every line.
 
-    Three generator stages: the split; the typed values every profile needs;
-    then the outcomes, which only combine those values.
+    The split runs once in a generator; the values every profile needs are
+    computed once in projections; the outcomes only combine those values.
     """
     from storefeed.functions import csvtext
     from storefeed.plans import step as step_plan
@@ -137,7 +137,7 @@ def profile_outcomes(lines: DataFrame) -> DataFrame:
         "_cells": csvtext.record_values("value"),
     })
     lenient_typed = {k: v for k, v in cleaning.typed_lenient("_values").items() if k in ("reviews", "price")}
-    split = records.materialize(split, {f"_l_{k}": v for k, v in lenient_typed.items()})
+    split = records.project_once(split, {f"_l_{k}": v for k, v in lenient_typed.items()})
     split, strict_parts = cleaning._strict_stage(split, "_values")
     split, step_parts = step_plan.step_stage(split, "_cells")
     v, n = F.col("value"), F.col("line_no")
