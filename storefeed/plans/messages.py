@@ -91,3 +91,23 @@ def to_window_table_rows(means: DataFrame, pinned=None) -> DataFrame:
     return means.select(
         V.emission_time(pinned).alias("timestamp"), "category", "rating"
     )
+
+
+def message_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message id: deliveries, distinct texts, highest attempt, arrival span and worst delay.
+
+    Sizes redeliveries and late arrivals before an ingest: ``deliveries``
+    counts every row, exact repeats included; ``max_delay_s`` is the largest
+    gap between publish and receipt, in seconds. One aggregate, partial per
+    task before the shuffle on message id.
+    """
+    msgs = feed_messages(spark, tables_dir)
+    delay = (F.unix_micros("received_at") - F.unix_micros("publish_time")) / F.lit(1_000_000.0)
+    return msgs.groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("value").alias("texts"),
+        F.max("delivery_attempt").alias("max_attempt"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.max(delay).alias("max_delay_s"),
+    )

@@ -6,9 +6,6 @@ On a cluster, the cluster's own settings win over anything not set here.
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for date arithmetic, adaptive execution for
@@ -30,19 +27,3 @@ def build_session(master: str | None = None, app_name: str = "storefeed",
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staging: the session's checkpoint directory.
-
-    A local temporary folder is created only when none is configured, which
-    is the case in single-machine runs such as tests.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    path = tempfile.mkdtemp(prefix="storefeed-")
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
-    return path

@@ -30,3 +30,24 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     assert same_multiset(got, want)
+
+
+def test_message_delivery_report_matches_brute_force(spark, data_dir):
+    from collections import defaultdict
+
+    from storefeed.plans import messages
+
+    tables = os.path.join(data_dir, "odd")
+    got = {r.message_id: r for r in messages.message_delivery_report(spark, tables).collect()}
+    rows = spark.read.parquet(os.path.join(tables, "feed_messages.parquet")).collect()
+    by_id = defaultdict(list)
+    for r in rows:
+        by_id[r.message_id].append(r)
+    assert set(got) == set(by_id)
+    for mid, rs in by_id.items():
+        g = got[mid]
+        assert g.deliveries == len(rs)
+        assert g.texts == len({r.value for r in rs})
+        assert g.max_attempt == max(r.delivery_attempt for r in rs)
+        worst = max((r.received_at - r.publish_time).total_seconds() for r in rs)
+        assert abs(g.max_delay_s - worst) < 1e-6
