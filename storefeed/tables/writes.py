@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,20 @@ def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     conformed.write.insertInto(table)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of one write, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def replace_with_rejects(spark: SparkSession, table: str, judged: DataFrame, kept: Column,
                          reject_columns: list[str], reject_table: str | None = None) -> None:
     """Replace a table with the kept rows of a judged frame and set rejects aside, in one pass.
@@ -75,7 +90,9 @@ def replace_with_rejects(spark: SparkSession, table: str, judged: DataFrame, kep
     table_cols = catalog.conform(judged, fields, table, guard=kept, keep=reject_columns)
     staged = table_cols.withColumn("outcome", F.when(kept, F.lit("kept")).otherwise(F.lit("rejected")))
     location = new_version_location(spark, table)
-    staged.write.mode("errorifexists").partitionBy("outcome").parquet(location)
+    # Two outcome folders: one open writer each, so tasks need not sort their rows by outcome.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        staged.write.mode("errorifexists").partitionBy("outcome").parquet(location)
     kept_dir = f"{location}/outcome=kept"
     rejected_dir = f"{location}/outcome=rejected"
     _ensure_folder(spark, kept_dir, staged.drop("outcome"))
