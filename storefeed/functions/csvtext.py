@@ -46,22 +46,45 @@ def raw_fields(line: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer quotes dropped and doubled quotes undoubled.
+    """A cell's value: outer quotes dropped and doubled quotes undoubled.
 
-    A quoted field with text after its closing quote keeps that text; an
+    A quoted cell with text after its closing quote keeps that text; an
     unclosed one runs to the end.
     """
     body = F.regexp_extract(field, QUOTED_PARTS, 1)
     tail = F.regexp_extract(field, QUOTED_PARTS, 2)
     return F.when(
         field.startswith('"'),
-        F.concat(F.regexp_replace(body, '""', '"'), tail),
+        F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail),
     ).otherwise(field)
 
 
+def unquote_field(field: Column) -> Column:
+    """A field's value, for fields found by ``FIELD``: a quoted one is always
+    closed with nothing after it, so its value is its inside, quotes undoubled.
+    """
+    inside = field.substr(F.lit(2), F.length(field) - F.lit(2))
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def field_values(line: Column | str) -> Column:
     """All field values of a line, in order."""
-    return F.transform(raw_fields(line), unquote)
+    return values_of_raw(raw_fields(line))
+
+
+def values_of_raw(raw: Column) -> Column:
+    """Field values from the field texts of ``raw_fields``."""
+    return F.transform(raw, unquote_field)
+
+
+def well_formed_from_raw(line: Column | str, raw: Column) -> Column:
+    """True when the line is well formed, given its ``raw_fields``.
+
+    The fields found by ``FIELD``, joined by commas, give back the line
+    exactly when the line is well formed; broken quoting makes the search
+    skip characters.
+    """
+    return F.array_join(raw, ",") == _col(line)
 
 
 def pad_fields(values: Column, width: int) -> Column:

@@ -26,11 +26,12 @@ def with_split(df: DataFrame, value: str = "value") -> DataFrame:
     The split runs inside a generator, so later filters and projections read
     its result instead of repeating the regular expressions.
     """
-    parsed = F.struct(
-        csvtext.is_well_formed(value).alias("_well_formed"),
-        csvtext.field_values(value).alias("_values"),
-    )
-    return df.select("*", F.inline(F.array(parsed)))
+    raw = materialize(df, {"_raw": csvtext.raw_fields(value)})
+    split = materialize(raw, {
+        "_well_formed": csvtext.well_formed_from_raw(value, F.col("_raw")),
+        "_values": csvtext.values_of_raw(F.col("_raw")),
+    })
+    return split.drop("_raw")
 
 
 def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
