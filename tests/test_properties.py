@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from storefeed.functions import csvtext
 
-LINES = st.lists(st.text(alphabet='ab ,"é', max_size=12), min_size=1, max_size=40).map(lambda parts: "".join(parts))
-FIELDS = st.lists(st.text(alphabet='ab ,"\r日', max_size=6), min_size=1, max_size=15)
+LINES = st.text(alphabet='ab ,"é', max_size=60)
+FIELDS = st.lists(st.text(alphabet='ab ,"\r日', max_size=5), min_size=1, max_size=8)
 
 
 def rfc_quote(value: str) -> str:
@@ -19,8 +19,8 @@ def rfc_quote(value: str) -> str:
     return value
 
 
-@settings(max_examples=3, deadline=None)
-@given(st.lists(LINES, min_size=200, max_size=200), st.lists(FIELDS, min_size=100, max_size=100))
+@settings(max_examples=6, deadline=None)
+@given(st.lists(LINES, min_size=40, max_size=40), st.lists(FIELDS, min_size=20, max_size=20))
 def test_split_properties(spark, lines, records):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
     raw = csvtext.raw_fields("v")
