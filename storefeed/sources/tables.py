@@ -34,3 +34,25 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
 def table_glob(tables_dir: str, name: str) -> str:
     """A glob naming exactly one table's Parquet data, usable as a stream source path."""
     return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
+def stream_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A Kafka topic read as a stream in the topic layout.
+
+    Needs Spark's Kafka connector on the classpath. The message id is the
+    record's partition and offset, the publish time its timestamp; every
+    record is a first delivery.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(
+        F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("timestamp").alias("received_at"),
+        F.lit(1).alias("delivery_attempt"),
+        F.col("value").cast("string").alias("value"),
+    )
