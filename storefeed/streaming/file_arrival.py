@@ -42,3 +42,40 @@ def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame, tab
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def create_seen_files_table(spark: SparkSession, name: str) -> None:
+    """The table of detected uploads, if it does not exist yet."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE {name} (name STRING, generation BIGINT, event_time TIMESTAMP, "
+            f"delivered_at TIMESTAMP, notifications BIGINT) USING parquet"
+        )
+
+
+def start_new_file_detection(spark: SparkSession, events_path: str, seen_table: str, checkpoint: str,
+                             bucket: str = arrivals.WATCHED_BUCKET, available_now: bool = False,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each newly uploaded name to ``seen_table`` once, as notifications arrive.
+
+    Per micro-batch, the batch's finalize events are reduced to one row per
+    name (earliest delivery, notification count) and names already in the
+    table are left out, so a name seen in an earlier trigger or run is never
+    emitted again.
+    """
+    create_seen_files_table(spark, seen_table)
+    reader = spark.readStream.schema(FILE_EVENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    events = reader.parquet(events_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = spark.table(seen_table).select("name")
+        fresh = arrivals.detect_new_files(batch, bucket).join(seen, "name", "left_anti")
+        fresh.write.insertInto(seen_table)
+        spark.catalog.refreshTable(seen_table)
+
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

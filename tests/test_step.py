@@ -137,3 +137,29 @@ def test_arrivals_load_each_file_once(spark, scratch):
     outcomes = {r.name: r.outcome for r in spark.table(ledger).collect()}
     assert outcomes == {"a.csv": "loaded", "b.csv": "loaded", "missing.csv": "not_a_file"}
     assert spark.table(f"{db}.apps").where(F.col("price") == 0.99).count() == 3
+
+
+def test_new_file_detection_stream_emits_each_name_once(spark, scratch):
+    import datetime as dt
+
+    from storefeed.schemas import FILE_EVENT_SCHEMA
+    from storefeed.streaming import file_arrival
+
+    db = "n" + os.path.basename(scratch).replace("-", "_").lower()
+    catalog.create_database(spark, db, os.path.join(scratch, "db"))
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def event(i, name, kind="OBJECT_FINALIZE", bucket="listing-uploads", minutes=0):
+        at = t0 + dt.timedelta(minutes=minutes)
+        return (f"e{i}", kind, bucket, name, i, 10, "text/csv", at, at)
+
+    events_dir, ck, seen = os.path.join(scratch, "events"), os.path.join(scratch, "ck"), f"{db}.seen"
+    first = [event(1, "a.csv"), event(2, "a.csv", minutes=1), event(3, "b.csv", kind="OBJECT_DELETE"),
+             event(4, "c.csv", bucket="listing-archive")]
+    spark.createDataFrame(first, FILE_EVENT_SCHEMA).write.mode("append").parquet(events_dir)
+    file_arrival.start_new_file_detection(spark, events_dir, seen, ck, available_now=True).awaitTermination()
+    second = [event(5, "a.csv", minutes=5), event(6, "d.csv", minutes=6)]
+    spark.createDataFrame(second, FILE_EVENT_SCHEMA).write.mode("append").parquet(events_dir)
+    file_arrival.start_new_file_detection(spark, events_dir, seen, ck, available_now=True).awaitTermination()
+    rows = sorted((r.name, r.generation, r.notifications) for r in spark.table(seen).collect())
+    assert rows == [("a.csv", 1, 2), ("d.csv", 6, 1)]
