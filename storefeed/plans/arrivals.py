@@ -79,7 +79,10 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
     # names of this run must not change with it.
     new = names.select("name").distinct().join(done, "name", "left_anti").checkpoint(eager=True)
     file_lines = lines.join(new.withColumnRenamed("name", step.FILE), step.FILE, "left_semi")
-    cleaned, verdict = step.step_outcomes(file_lines)
+    rows = step.read_step_records(file_lines)
+    # One row per file, kept in the checkpoint folder: read by the accepted rows and the report.
+    verdict = step.step_verdict(file_lines, rows).checkpoint(eager=True)
+    cleaned = step.accepted_rows(rows, verdict)
     step.stage_cleaned_csv(cleaned, staging_dir)
     staged = step.read_staged_lines(spark, staging_dir).join(
         new.withColumnRenamed("name", "staged_file"), "staged_file", "left_semi"
