@@ -1,5 +1,10 @@
 """CSV splitting and record explosion."""
 
+import os
+
+import pytest
+
+from storefeed.functions import csvtext
 from storefeed.operators import records
 from storefeed.schemas import HEADER_LINE
 
@@ -70,3 +75,83 @@ def test_explode_message_records(spark):
         ("m4", 1, "z"),
         ("m5", 1, '"unclosed\nrest'),
     ]
+
+
+def split_message(text):
+    """Brute force: cut at line feeds outside quoted fields, one character at a time."""
+    pieces, current, state = [], [], "start"
+    i = 0
+    while i < len(text):
+        ch = text[i]
+        if state == "quoted":
+            if ch == '"' and i + 1 < len(text) and text[i + 1] == '"':
+                current.append('""')
+                i += 2
+                continue
+            current.append(ch)
+            if ch == '"':
+                state = "plain"
+        elif ch == "\n":
+            pieces.append("".join(current))
+            current, state = [], "start"
+        else:
+            current.append(ch)
+            if ch == ",":
+                state = "start"
+            elif state == "start":
+                state = "quoted" if ch == '"' else "plain"
+        i += 1
+    pieces.append("".join(current))
+    out = [p[:-1] if p.endswith("\r") else p for p in pieces]
+    return [p for p in out if p != ""]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_message_records_match_brute_force(spark, data_dir, scale):
+    msgs = spark.read.parquet(os.path.join(data_dir, scale, "feed_messages.parquet"))
+    rows = msgs.select("value", csvtext.message_records("value").alias("records")).collect()
+    for r in rows:
+        assert r.records == split_message(r.value), r.value
+
+
+def python_fields(line):
+    """Brute force: the fields of a line, or None when a quoted field is unclosed or followed by text."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, value = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        value.append('"')
+                        j += 2
+                        continue
+                    break
+                value.append(line[j])
+                j += 1
+            fields.append("".join(value))
+            i = j + 1
+            if i < n and line[i] != ",":
+                return None
+        else:
+            j = line.find(",", i)
+            j = n if j < 0 else j
+            fields.append(line[i:j])
+            i = j
+        if i >= n:
+            return fields
+        i += 1
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_line_split_matches_brute_force(spark, data_dir, scale):
+    lines = spark.read.parquet(os.path.join(data_dir, scale, "listing_lines.parquet"))
+    rows = records.split_checked(lines.where("value != ''").select("value")).collect()
+    for r in rows:
+        want = python_fields(r.value)
+        assert (r.n_fields is None) == (want is None), r.value
+        if want is not None:
+            assert r.n_fields == len(want)
+            assert r.fields == (want[:13] if len(want) >= 13 else None)
