@@ -163,3 +163,16 @@ def test_new_file_detection_stream_emits_each_name_once(spark, scratch):
     file_arrival.start_new_file_detection(spark, events_dir, seen, ck, available_now=True).awaitTermination()
     rows = sorted((r.name, r.generation, r.notifications) for r in spark.table(seen).collect())
     assert rows == [("a.csv", 1, 2), ("d.csv", 6, 1)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_staging_round_trip_on_feed(spark, scratch, data_dir, scale):
+    lines = step.listing_lines(spark, os.path.join(data_dir, scale))
+    cleaned, _ = step.step_outcomes(lines)
+    staging = os.path.join(scratch, "staged")
+    step.stage_cleaned_csv(cleaned, staging)
+    back = step.read_staged_step_rows(spark, staging)
+    # The step read turns empty fields into nulls, so no text value is empty
+    # and the staged CSV's empty fields read back as exactly those nulls.
+    assert back.exceptAll(cleaned).count() == 0
+    assert cleaned.exceptAll(back).count() == 0
