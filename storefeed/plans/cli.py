@@ -45,6 +45,16 @@ def _parser() -> argparse.ArgumentParser:
     step.add_argument("--budget", type=int, default=1)
     step.add_argument("--once", action="store_true")
 
+    folder = sub.add_parser("folder-load", help="load files as they land in an upload folder")
+    folder.add_argument("--uploads", required=True, help="folder the files land in")
+    folder.add_argument("--table", required=True)
+    folder.add_argument("--staging", required=True)
+    folder.add_argument("--processed", required=True, help="ledger table of processed files")
+    folder.add_argument("--checkpoint", required=True)
+    folder.add_argument("--budget", type=int, default=1)
+    folder.add_argument("--max-files-per-trigger", type=int, default=1000)
+    folder.add_argument("--once", action="store_true")
+
     create = sub.add_parser("create-tables", help="create target tables from declared field lists")
     create.add_argument("--fields", required=True, help="Parquet table of declared fields")
     create.add_argument("--database", required=True)
@@ -84,6 +94,12 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_numbered_lines(spark, args.uploads, root=args.uploads)
         file_arrival.start_step_load(spark, args.events, lines, args.table, args.staging, args.processed,
                                      args.checkpoint, args.budget, available_now=args.once).awaitTermination()
+    elif args.command == "folder-load":
+        from storefeed.streaming import file_arrival
+
+        file_arrival.start_folder_load(spark, args.uploads, args.table, args.staging, args.processed,
+                                       args.checkpoint, args.budget, args.max_files_per_trigger,
+                                       available_now=args.once).awaitTermination()
     elif args.command == "create-tables":
         from storefeed.tables import catalog
 

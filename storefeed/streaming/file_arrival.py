@@ -79,3 +79,45 @@ def start_new_file_detection(spark: SparkSession, events_path: str, seen_table:
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_folder_load(spark: SparkSession, upload_dir: str, table: str, staging_dir: str,
+                      processed_table: str, checkpoint: str, budget: int = 1,
+                      max_files_per_trigger: int = 1000, available_now: bool = False) -> StreamingQuery:
+    """Load each file that lands in ``upload_dir`` once, watching the folder itself.
+
+    The folder is a file stream source: its checkpoint records which files
+    were taken, and each trigger takes at most ``max_files_per_trigger`` new
+    ones. Per trigger, only those files are read (in splits, lines numbered)
+    and loaded with the step profile; the processed-files ledger keeps a file
+    that reappears from loading twice. Names are relative to ``upload_dir``.
+    """
+    from pyspark.sql import functions as F
+
+    from storefeed.sources import files
+
+    catalog.table_fields(spark, table)
+    arrivals.create_processed_table(spark, processed_table)
+    root = upload_dir.rstrip("/")
+    landed = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .text(upload_dir)
+        .select(F.col("_metadata.file_path").alias("path"))
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # At most max_files_per_trigger paths: the same list the file source itself plans with.
+        paths = [r.path for r in batch.select("path").distinct().collect()]
+        if not paths:
+            return
+        lines = files.number_lines(spark.read.option("lineSep", "\n").text(paths)).select(
+            files.relative_name(F.col("_path"), root).alias("source_file"), "line_no", "value"
+        )
+        names = lines.select(F.col("source_file").alias("name")).distinct()
+        arrivals.load_arrived_files(spark, names, lines, table, staging_dir, processed_table, budget)
+
+    writer = landed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

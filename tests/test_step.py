@@ -176,3 +176,35 @@ def test_staging_round_trip_on_feed(spark, scratch, data_dir, scale):
     # and the staged CSV's empty fields read back as exactly those nulls.
     assert back.exceptAll(cleaned).count() == 0
     assert cleaned.exceptAll(back).count() == 0
+
+
+def test_folder_load_takes_each_landed_file_once(spark, scratch):
+    from storefeed.streaming import file_arrival
+
+    db = "f" + os.path.basename(scratch).replace("-", "_").lower()
+    catalog.create_database(spark, db, os.path.join(scratch, "db"))
+    fields = [catalog.Field(f.name, f.dataType.simpleString().upper(), f.name == "app") for f in APP_SCHEMA]
+    catalog.create_table(spark, f"{db}.apps", fields)
+    uploads = os.path.join(scratch, "uploads")
+
+    def land(name, rows):
+        path = os.path.join(uploads, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as handle:
+            handle.write("".join(r + "\n" for r in rows))
+
+    def run():
+        file_arrival.start_folder_load(spark, uploads, f"{db}.apps", os.path.join(scratch, "staged"),
+                                       f"{db}.processed", os.path.join(scratch, "ck"),
+                                       available_now=True).awaitTermination()
+
+    land("2024-03-01/a.csv", [HEADER_LINE, GOOD, GOOD])
+    land("2024-03-01/bad.csv", [HEADER_LINE, GOOD.replace('"10,000+"', "Free")])
+    run()
+    assert spark.table(f"{db}.apps").count() == 2
+    land("2024-03-02/b.csv", [HEADER_LINE, GOOD])
+    run()
+    assert spark.table(f"{db}.apps").count() == 3
+    outcomes = {r.name: r.outcome for r in spark.table(f"{db}.processed").collect()}
+    assert outcomes == {"2024-03-01/a.csv": "loaded", "2024-03-01/bad.csv": "clean_failed",
+                        "2024-03-02/b.csv": "loaded"}
