@@ -17,9 +17,11 @@ micro-batch append nothing twice.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from storefeed.functions import values as V
 from storefeed.operators import aggregates, cleaning, records
@@ -178,27 +180,64 @@ def late_rows_dropped(query: StreamingQuery) -> int:
     return total
 
 
+class _ObservedMetricSum(StreamingQueryListener):
+    """Collects one observed metric of every trigger, per query, from the listener bus."""
+
+    def __init__(self, name: str, field: str):
+        self.name, self.field = name, field
+        self.values: dict[str, dict[int, int]] = {}
+        self.finished: dict[str, threading.Event] = {}
+        self._lock = threading.Lock()
+
+    def _event(self, query_id: str) -> threading.Event:
+        with self._lock:
+            return self.finished.setdefault(query_id, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        self._event(str(event.id))
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        metric = progress.observedMetrics.get(self.name)
+        if metric is not None:
+            with self._lock:
+                self.values.setdefault(str(progress.id), {})[progress.batchId] = metric[self.field]
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._event(str(event.id)).set()
+
+    def total(self, query_id: str, wait_s: float = 120.0) -> int:
+        self._event(query_id).wait(wait_s)
+        with self._lock:
+            return sum(self.values.get(query_id, {}).values())
+
+
 def count_messages(spark: SparkSession, topic: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> int:
     """Messages received from ``topic`` during a bounded run, as a stream metric.
 
-    The count rides on the query's observed metrics; the run ends when the
-    topic is drained (or at ``timeout_s``), so only one number reaches the driver.
+    Each trigger observes its row count; a listener collects the metric of
+    every trigger (the query's own progress history keeps only the latest
+    ones), and the run ends when the topic is drained or at ``timeout_s``.
+    Only the count reaches the driver.
     """
     messages = stream_topic(spark, topic, max_files_per_trigger)
     observed = messages.observe("topic_messages", F.count(F.lit(1)).alias("messages"))
-    query = (
-        observed.writeStream.format("noop")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    total = 0
-    for progress in query.recentProgress:
-        metric = progress.observedMetrics.get("topic_messages")
-        if metric is not None:
-            total += metric["messages"]
-    return total
+    listener = _ObservedMetricSum("topic_messages", "messages")
+    spark.streams.addListener(listener)
+    try:
+        query = (
+            observed.writeStream.format("noop")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(timeout_s)
+        if query.isActive:
+            query.stop()
+        return listener.total(str(query.id))
+    finally:
+        spark.streams.removeListener(listener)

@@ -126,3 +126,10 @@ def test_message_count(spark, scratch):
     publish(spark, topic, [(0, ""), (1, "x"), (2, "x")])
     publish(spark, topic, [(3, "a\nb")])
     assert jobs.count_messages(spark, topic, os.path.join(scratch, "ck")) == 4
+
+
+def test_message_count_over_many_triggers(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    for k in range(120):
+        publish(spark, topic, [(k, "x")])
+    assert jobs.count_messages(spark, topic, os.path.join(scratch, "ck"), max_files_per_trigger=1) == 120
