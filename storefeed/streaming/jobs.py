@@ -171,6 +171,19 @@ def create_window_detail_table(spark: SparkSession, name: str) -> None:
         )
 
 
+def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per trigger of a query's recent progress: batch id, rows read, late rows the
+    watermark dropped, and the watermark after the trigger.
+    """
+    rows = []
+    for p in query.recentProgress:
+        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
+    return spark.createDataFrame(
+        rows, "batch_id bigint, input_rows bigint, late_rows_dropped bigint, watermark string"
+    )
+
+
 def late_rows_dropped(query: StreamingQuery) -> int:
     """Records the query's watermark discarded so far, over its recent progress."""
     total = 0

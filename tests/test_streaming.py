@@ -64,6 +64,8 @@ def test_emit_on_close_late_rows_and_restart(spark, scratch, db):
     q = run_windows(spark, topic, db, ck)
     assert spark.table(f"{db}.detail").count() == 2
     assert jobs.late_rows_dropped(q) == 1
+    report = jobs.trigger_report(spark, q).collect()
+    assert sum(r.late_rows_dropped for r in report) == 1 and sum(r.input_rows for r in report) == 2
 
     publish(spark, topic, [(600, line("Z", 0.0))])
     run_windows(spark, topic, db, ck)
