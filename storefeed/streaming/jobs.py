@@ -174,6 +174,10 @@ def create_window_detail_table(spark: SparkSession, name: str) -> None:
 def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """Per trigger of a query's recent progress: batch id, rows read, late rows the
     watermark dropped, and the watermark after the trigger.
+
+    Spark keeps the progress of the latest 100 triggers by default
+    (``spark.sql.streaming.numRecentProgressUpdates``, set before the session
+    starts); longer runs report their latest triggers.
     """
     rows = []
     for p in query.recentProgress:
@@ -185,7 +189,7 @@ def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
 
 
 def late_rows_dropped(query: StreamingQuery) -> int:
-    """Records the query's watermark discarded so far, over its recent progress."""
+    """Records the query's watermark discarded, over its recent progress (see ``trigger_report``)."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.stateOperators:
