@@ -33,3 +33,18 @@ def enforce_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     fields = read_table(spark, tables_dir, "schema_fields")
     return catalog.enforce_declared_contract(app_listings(spark, tables_dir), fields, "app_listings")
+
+
+def category_daily_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per category per Last Updated day of the app table, for a quality trend.
+
+    Rows without category, rating or date are left out; each rating counts
+    as a 32-bit float, repeated rows each time. Aggregates partially before
+    its one shuffle.
+    """
+    apps = app_listings(spark, tables_dir).select("category", "last_updated", "rating")
+    rated = apps.where(F.col("last_updated").isNotNull())
+    pairs = aggregates.category_rating_pairs(rated)
+    return aggregates.mean_per_key(pairs, ["category", "last_updated"]).select(
+        "category", "last_updated", "rating", "n_ratings"
+    )

@@ -14,6 +14,7 @@ JOBS = {
     "detect_new_files": arrivals.detect_new_files_job,
     "filter_header_lines": lines.filter_header_lines,
     "enforce_table_contract": apps.enforce_table_contract,
+    "category_daily_rating_trend": apps.category_daily_rating_trend,
 }
 
 
