@@ -113,6 +113,7 @@ def rejected_rows(df: DataFrame, value: str = "value", keep: list[str] | None =
 
 # ---------------------------------------------------------------- strict
 
+# A NaN rating text (any case, optional sign and blanks): null, not a failure, in a strict load.
 NAN_TEXT = r"(?i)\A[\x00-\x20]*[+-]?nan[\x00-\x20]*\z"
 
 
@@ -150,7 +151,8 @@ def strict_ok(parts: dict[str, Column]) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _strict_stage(df: DataFrame, fields: str, prefix: str = "_s_") -> tuple[DataFrame, dict[str, Column]]:
+def strict_stage(df: DataFrame, fields: str, prefix: str = "_s_") -> tuple[DataFrame, dict[str, Column]]:
+    """Add the strict conversions and checks of ``fields``, computed once per record."""
     parts = strict_parts(fields)
     staged = records.project_once(df, {prefix + k: v for k, v in parts.items()})
     return staged, {k: F.col(prefix + k) for k in parts}
@@ -165,7 +167,7 @@ def clean_strict(df: DataFrame, fields: str = "fields") -> DataFrame:
     ``Month d, yyyy`` date. Reviews stays text; other fields stay as split.
     Conversions run once per record, in their own projection.
     """
-    staged, parts = _strict_stage(df, fields)
+    staged, parts = strict_stage(df, fields)
     ok = strict_ok(parts)
     cols = [
         (F.when(ok, parts[name]) if name in STRICT_CONVERTED else _field(fields, name)).alias(name)

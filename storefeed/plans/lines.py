@@ -138,7 +138,7 @@ def profile_outcomes(lines: DataFrame) -> DataFrame:
     })
     lenient_typed = {k: v for k, v in cleaning.typed_lenient("_values").items() if k in ("reviews", "price")}
     split = records.project_once(split, {f"_l_{k}": v for k, v in lenient_typed.items()})
-    split, strict_parts = cleaning._strict_stage(split, "_values")
+    split, strict_parts = cleaning.strict_stage(split, "_values")
     split, step_parts = step_plan.step_stage(split, "_cells")
     v, n = F.col("value"), F.col("line_no")
     typed = cleaning.typed_lenient("_values")
