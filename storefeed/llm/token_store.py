@@ -30,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from storefeed.llm.shared import slices
+
 BLOCK_IDS = 65_536
 BLOCKS = ("shard int, chunk int, n_ids int, first_doc long, doc_ids array<long>, "
           "doc_ends array<int>, planes array<binary>")
 PIECES = ("shard int, doc_no long, doc_id long, chunk int, at int, n_ids int, crc long, ids binary")
 # Words held at once; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 250_000
 # Text encoded at once, in bytes: bounds a task's memory whatever the batch size.
 SLICE_BYTES = 4 << 20
 # Where a word of Latin letters ends and its punctuation starts.
@@ -112,13 +114,6 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
-    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def write_token_store(documents: DataFrame, path: str, tokenizer: str, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int | None = 1, block_ids: int = BLOCK_IDS,
                       bits: bool = False, whole_texts: bool = False) -> None:
@@ -140,7 +135,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, id_col: s
                             ("first_doc", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("doc_ends", pa.list_(pa.int32())), ("planes", pa.list_(pa.binary()))])
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch, 1, SLICE_BYTES):
                 counts, ids = encoder.encode(pc.fill_null(part.column(1), ""))
                 if end_id is not None:
                     ids = np.insert(ids, np.cumsum(counts), end_id)
