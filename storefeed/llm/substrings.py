@@ -28,12 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefeed.llm.shared import written
+from storefeed.llm.shared import slices, written
 
 GRAM = 32
 WINDOWS_AT_ONCE = 1 << 19          # positions fit into the low 20 bits of a hash
 POSITION = np.uint64((1 << 20) - 1)
 TEXT_PER_PART = 16 << 20           # bytes of text whose stretches are compared in one task
+SLICE_BYTES = 8 << 20              # text taken at once in a task
 ROWS_AT_ONCE = 4_096               # open stretches sorted together, unless one anchor has more
 NO_ID = -(2**63)
 STRETCH = np.dtype([("gram", "u8"), ("whole", "u8"), ("doc", "i8"), ("lo", "i4"), ("n", "u1"), ("at", "u1")])
@@ -127,7 +128,7 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     parts = max(1, -(-size // TEXT_PER_PART))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole, 1, SLICE_BYTES)):
             rows = [s for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
                     for s in stretches(np.frombuffer(text.as_buffer() or b"", np.uint8), doc, length)]
             if not rows:
@@ -247,7 +248,7 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     per_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("lo", "n")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole, 1, SLICE_BYTES)):
             out = []
             for doc, text, own in zip(*(batch.column(k) for k in range(3))):
                 text, runs = text.as_py(), np.zeros(0, np.int64)
