@@ -63,12 +63,12 @@ def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str
             state = state.withColumn("wanted", wanted)
             free = F.sum(F.when(F.col("wanted").isNull(), F.col("tokens"))).over(total)
             rest = max(0.0, 1 - sum(named.values()))
-            state = state.withColumn("aim", F.coalesce("wanted", F.lit(rest) * F.col("group") / free))
+            state = state.withColumn("aim", F.coalesce("wanted", F.try_divide(F.lit(rest) * F.col("group"), free), F.lit(0.0)))
         else:
             state = state.withColumn("aim", F.pow("group", F.lit(flatten)))
         # Shares of the groups present add up to 1.
         each = F.sum(F.col("aim") * F.when(F.col("group") > 0, F.col("tokens") / F.col("group")).otherwise(0)).over(total)
-        state = state.withColumn(f"aim_{margin}", F.col("aim") / each * F.col("all"))
+        state = state.withColumn(f"aim_{margin}", F.coalesce(F.try_divide("aim", each), F.lit(0.0)) * F.col("all"))
     state = state.drop("group", "wanted", "aim")
     last = None
     for _ in range(MAX_STEPS):
@@ -80,7 +80,7 @@ def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str
             state = state.withColumn("weight", F.least("weight", F.col("tokens") / F.lit(keep)))
         state = written(state, "raked")
         off = [state.groupBy(F.col(m).cast("string")).agg(
-            (F.abs(F.sum("weight") - F.first(f"aim_{m}")) / F.first("all")).alias("off")).select("off") for m in margins]
+            F.try_divide(F.abs(F.sum("weight") - F.first(f"aim_{m}")), F.first("all")).alias("off")).select("off") for m in margins]
         worst = reduce(DataFrame.union, off).agg(F.max("off")).first()[0]
         if worst is None or worst < tolerance or (last is not None and last - worst < tolerance / 10):
             break

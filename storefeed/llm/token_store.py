@@ -17,6 +17,7 @@ the corpus. Null texts count as empty. A null document id sorts first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -55,6 +56,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.whole_texts = whole_texts
         self.known: dict[str, bytes] = {}
+        added = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added)) or "$^"
         # Byte-level models store plain letters as themselves, so such words can skip normalising.
         probe = self.tokenizer.encode("probe", add_special_tokens=False).ids
         self.letters_as_is = [t.id for t in self.tokenizer.model.tokenize("probe")] == probe
@@ -72,11 +75,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids per text, all ids one after another)."""
-        if self.whole_texts:
+        texts_lower = pc.ascii_lower(texts)
+        # Text that spells out an added token is read as that token, but only as a whole.
+        if self.whole_texts or pc.any(pc.match_substring_regex(texts_lower, self.added)).as_py():
             rows = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             counts = np.array([len(r) for r in rows], np.int64)
             return counts, np.array([i for r in rows for i in r], np.uint32)
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2")
+        texts = pc.replace_substring_regex(texts_lower, WORD_END, r"\1 \2")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         unique = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
