@@ -56,6 +56,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.whole_texts = whole_texts
         self.known: dict[str, bytes] = {}
+        if not whole_texts and hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)  # words are remembered here, and its memory outlives the task
         added = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = "|".join(map(re.escape, added)) or "$^"
         # Byte-level models store plain letters as themselves, so such words can skip normalising.
@@ -141,6 +143,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, id_col: s
                             ("doc_ends", pa.list_(pa.int32())), ("planes", pa.list_(pa.binary()))])
         for batch in batches:
             for part in slices(batch, 1, SLICE_BYTES):
+                pa.default_memory_pool().release_unused()
                 counts, ids = encoder.encode(pc.fill_null(part.column(1), ""))
                 if end_id is not None:
                     ids = np.insert(ids, np.cumsum(counts), end_id)
