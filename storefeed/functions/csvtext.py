@@ -27,6 +27,9 @@ FIELD_AFTER_COMMA = r",(" + FIELD + r")"
 CELL = r'(?:"(?:[^"]++|"")*+"?+[^,\n]*+|[^",\n][^,\n]*+|)'
 # A record: cells joined by commas, ending at a line feed outside quotes.
 RECORD = CELL + r"(?:," + CELL + r")*+"
+# A line all of whose quoted fields are closed.
+CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|)'
+CLOSED_LINE = r"(?s)\A" + CLOSED_CELL + r"(?:," + CLOSED_CELL + r")*+\z"
 # Body and trailing text of a quoted field.
 QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*+)\z'
 
@@ -104,6 +107,14 @@ def message_records(text: Column | str) -> Column:
     return F.filter(stripped, lambda p: p != "")
 
 
+def ends_in_quotes(line: Column | str) -> Column:
+    """True when a line that starts outside quotes ends inside a quoted field.
+
+    A quote opens a field only at the field's start; later ones are literal.
+    """
+    return ~_col(line).rlike(CLOSED_LINE)
+
+
 def count_quotes(text: Column | str) -> Column:
     """Number of double-quote characters in the text."""
     t = _col(text)

@@ -26,6 +26,9 @@ MONTH_KEYS = "janfebmaraprmayjunjulaugsepoctnovdec"
 # A month as its full name or its first three letters: "jan(?:uary)?", "may(?:)?".
 FULL_OR_SHORT = "|".join(m[:3] + "(?:" + m[3:] + ")?" for m in FULL_MONTHS.split("|"))
 
+# The last date that Spark can write as text and read again.
+LAST_DATE = "9999-12-31"
+
 STRICT_DATE = r"(?i)\A(" + FULL_MONTHS + r") ([0-9]{1,2}), ([0-9]{4})\z"
 LENIENT_DATE = r"(?i)\A(" + FULL_OR_SHORT + r") ([0-9]+), ([0-9]{4})"
 
@@ -154,8 +157,8 @@ def parse_date_lenient(c: Column | str) -> Column:
     day = F.regexp_extract(c, LENIENT_DATE, 2).try_cast("int")
     year = F.regexp_extract(c, LENIENT_DATE, 3)
     first = F.try_to_date(F.concat_ws("-", year, month.cast("string"), F.lit("1")), "yyyy-M-d")
-    # Days beyond about 10 million would leave the range of dates; they stay unread.
-    in_range = day.between(-10_000_000, 10_000_000)
+    # A day that leads past the last date there is stays unread.
+    in_range = day.cast("bigint") <= F.datediff(F.lit(LAST_DATE).cast("date"), first) + F.lit(1)
     return F.when(c.rlike(LENIENT_DATE), F.when(in_range, F.date_add(first, day - F.lit(1))))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storefeed.plans import step
 from storefeed.schemas import APP_COLUMNS
 from storefeed.sources.tables import read_table
+from storefeed.streaming.ledger import append_once
 from storefeed.tables import catalog
 
 WATCHED_BUCKET = "listing-uploads"
@@ -88,9 +89,12 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
         new.withColumnRenamed("name", "staged_file"), "staged_file", "left_semi"
     )
     judged = step.judge_staged(staged, unit="part_file").checkpoint(eager=True)
-    budget_rows = step.budget_verdict(judged, budget)
+    budget_rows = step.budget_verdict(judged, staged, budget)
     appended = step.rows_to_append(judged, budget_rows)
-    catalog.conform(appended.select(*APP_COLUMNS), fields, table).write.insertInto(table)
+    # The same names come again only if their load stopped before it was recorded below.
+    key = new.agg(F.count(F.lit(1)), F.sum(F.xxhash64("name").cast("decimal(38,0)"))).first()
+    append_once(spark, table, catalog.conform(appended.select(*APP_COLUMNS), fields, table), staging_dir,
+                f"{key[0]}_{key[1]}")
 
     report = (
         new.join(verdict.withColumnRenamed(step.FILE, "name"), "name", "left")
@@ -105,6 +109,5 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
         )
     )
     report.write.insertInto(processed_table)
-    spark.catalog.refreshTable(table)
     spark.catalog.refreshTable(processed_table)
     return spark.table(processed_table).join(new, "name", "left_semi")

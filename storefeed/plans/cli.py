@@ -88,10 +88,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.start_window_means(spark, args.topic, args.table, args.checkpoint, args.window, args.delay,
                                 available_now=args.once).awaitTermination()
     elif args.command == "step-load":
-        from storefeed.sources.files import read_numbered_lines
+        from storefeed.sources.files import named_files
         from storefeed.streaming import file_arrival
 
-        lines = read_numbered_lines(spark, args.uploads, root=args.uploads)
+        lines = named_files(spark, args.uploads)
         file_arrival.start_step_load(spark, args.events, lines, args.table, args.staging, args.processed,
                                      args.checkpoint, args.budget, available_now=args.once).awaitTermination()
     elif args.command == "folder-load":

@@ -7,7 +7,10 @@ takes the names its finalize events mention, drops names already processed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storefeed.plans import arrivals
@@ -15,16 +18,18 @@ from storefeed.schemas import FILE_EVENT_SCHEMA
 from storefeed.tables import catalog
 
 
-def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame, table: str,
+def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame | Callable[[DataFrame], DataFrame], table: str,
                     staging_dir: str, processed_table: str, checkpoint: str, budget: int = 1,
                     bucket: str = arrivals.WATCHED_BUCKET, available_now: bool = False,
                     processing_time: str | None = None,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Load each newly uploaded file once, as its notifications arrive.
 
-    ``lines`` gives ``(source_file, line_no, value)`` of the upload store, for
-    example ``storefeed.sources.files.read_numbered_lines`` over its folder;
-    each micro-batch reads only the files it names.
+    ``lines`` gives ``(source_file, line_no, value)``: a table of uploaded
+    lines, or a function that takes the names of a trigger and reads just those
+    files, such as ``storefeed.sources.files.named_files`` of the upload folder.
+    A file such a function does not see yet is not recorded, so the next
+    notification of it loads it.
     """
     catalog.table_fields(spark, table)
     arrivals.create_processed_table(spark, processed_table)
@@ -34,7 +39,12 @@ def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame, tab
     names = arrivals.counting_events(reader.parquet(events_path), bucket).select("name")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals.load_arrived_files(spark, batch, lines, table, staging_dir, processed_table, budget)
+        if not callable(lines):
+            arrivals.load_arrived_files(spark, batch, lines, table, staging_dir, processed_table, budget)
+            return
+        there = lines(batch)
+        seen = there.select(F.col("source_file").alias("name")).distinct()
+        arrivals.load_arrived_files(spark, seen, there, table, staging_dir, processed_table, budget)
 
     writer = names.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -92,8 +102,6 @@ def start_folder_load(spark: SparkSession, upload_dir: str, table: str, staging_
     and loaded with the step profile; the processed-files ledger keeps a file
     that reappears from loading twice. Names are relative to ``upload_dir``.
     """
-    from pyspark.sql import functions as F
-
     from storefeed.sources import files
 
     catalog.table_fields(spark, table)

@@ -11,8 +11,8 @@ the batch jobs do. Event time is the publish time of the message.
   watermark passes its end.
 
 Targets must exist; each micro-batch is checked against the table contract
-before it is written, and a ledger beside the checkpoint makes a replayed
-micro-batch append nothing twice.
+before it is written, and each append can be repeated, so a micro-batch replayed
+after a crash leaves no row twice.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from storefeed.functions import values as V
 from storefeed.operators import aggregates, cleaning, records
 from storefeed.schemas import APP_COLUMNS
 from storefeed.sources.tables import stream_topic
-from storefeed.streaming.ledger import BatchLedger
+from storefeed.streaming.ledger import append_once
 from storefeed.tables import catalog
 
 
@@ -60,34 +60,22 @@ def start_ingest(spark: SparkSession, topic: str, table: str, checkpoint: str,
     if reject_table and not spark.catalog.tableExists(reject_table):
         raise catalog.TableContractError(f"reject table {reject_table} does not exist")
     judged = judged_records(stream_topic(spark, topic, max_files_per_trigger))
-    ledger = BatchLedger(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
         batch.persist()
         kept = batch.where(F.col("outcome") == "kept").select(*APP_COLUMNS)
-        catalog.conform(kept, fields, table).write.insertInto(table)
+        append_once(spark, table, catalog.conform(kept, fields, table), checkpoint, batch_id)
         if reject_table:
             rejects = batch.where(F.col("outcome") == "rejected").select(
                 "message_id", "record_no", "record", "publish_time", "reason"
             )
-            rejects.write.insertInto(reject_table)
+            append_once(spark, reject_table, rejects, checkpoint, batch_id)
         batch.unpersist()
-        ledger.record(batch_id)
-        _refresh(spark, table, reject_table)
 
     writer = judged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def _refresh(spark: SparkSession, *tables: str | None) -> None:
-    """Drop cached file listings of the written tables, so readers in the caller's session see the rows."""
-    for t in tables:
-        if t:
-            spark.catalog.refreshTable(t)
-
-
 def create_quarantine_table(spark: SparkSession, name: str) -> None:
     """The table stream rejects are appended to, if it does not exist yet."""
     if not spark.catalog.tableExists(name):
@@ -140,19 +128,14 @@ def start_window_means(spark: SparkSession, topic: str, table: str, checkpoint:
     fields = catalog.table_fields(spark, table)
     detail_fields = catalog.table_fields(spark, detail_table) if detail_table else None
     state = window_state(stream_topic(spark, topic, max_files_per_trigger), length, delay)
-    ledger = BatchLedger(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
         rows = finish_windows(batch, pinned).persist()
-        catalog.conform(rows.select("timestamp", "category", "rating"), fields, table) \
-            .write.insertInto(table)
+        means = catalog.conform(rows.select("timestamp", "category", "rating"), fields, table)
+        append_once(spark, table, means, checkpoint, batch_id)
         if detail_fields:
-            catalog.conform(rows, detail_fields, detail_table).write.insertInto(detail_table)
+            append_once(spark, detail_table, catalog.conform(rows, detail_fields, detail_table), checkpoint, batch_id)
         rows.unpersist()
-        ledger.record(batch_id)
-        _refresh(spark, table, detail_table)
 
     writer = (
         state.writeStream.outputMode("append")
@@ -177,10 +160,10 @@ def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
 
     Spark keeps the progress of the latest 100 triggers by default
     (``spark.sql.streaming.numRecentProgressUpdates``, set before the session
-    starts); longer runs report their latest triggers.
+    starts); for a run that may have had more, this is an error, not a part.
     """
     rows = []
-    for p in query.recentProgress:
+    for p in _whole_progress(spark, query):
         dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
         rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
     return spark.createDataFrame(
@@ -188,10 +171,23 @@ def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     )
 
 
+def _whole_progress(spark: SparkSession, query: StreamingQuery) -> list:
+    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    progress = query.recentProgress
+    if len(progress) >= kept:
+        raise RuntimeError(f"only the latest {kept} triggers are known; "
+                           "raise spark.sql.streaming.numRecentProgressUpdates before the session starts")
+    return progress
+
+
 def late_rows_dropped(query: StreamingQuery) -> int:
-    """Records the query's watermark discarded, over its recent progress (see ``trigger_report``)."""
+    """Rows the query's watermark discarded, over its whole run (see ``trigger_report``).
+
+    Rows are counted where the watermark drops them, after the records of one
+    window and category in a task have been added up.
+    """
     total = 0
-    for progress in query.recentProgress:
+    for progress in _whole_progress(SparkSession.active(), query):
         for op in progress.stateOperators:
             total += op.numRowsDroppedByWatermark
     return total
@@ -227,7 +223,8 @@ class _ObservedMetricSum(StreamingQueryListener):
         self._event(str(event.id)).set()
 
     def total(self, query_id: str, wait_s: float = 120.0) -> int:
-        self._event(query_id).wait(wait_s)
+        if not self._event(query_id).wait(wait_s):
+            raise TimeoutError(f"the end of query {query_id} was not reported within {wait_s} s; its count is incomplete")
         with self._lock:
             return sum(self.values.get(query_id, {}).values())
 

@@ -1,32 +1,43 @@
-"""Replay-safe micro-batch writes.
-
-Structured Streaming replays the last micro-batch after a restart if its
-commit was not recorded. A ``foreachBatch`` writer that appends to a plain
-table would then append the batch twice. The ledger records, beside the
-query's checkpoint, each batch id whose rows are in the target; a replayed
-batch already in the ledger is skipped.
+"""Appends that can be repeated.
+
+Structured Streaming replays a micro-batch whose commit was not recorded, so a
+writer may be asked for the same append again after a crash at any point. Each
+append first writes its files to a folder of its own inside the table's, whose
+name (starting with an underscore) readers skip, and then moves them beside the
+table's other files. A repeated append finds the finished folder and only moves
+what is still there: nothing is written twice and nothing is lost.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import SparkSession
-from pyspark.sql.utils import AnalysisException
-
-
-class BatchLedger:
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self.spark = spark
-        self.path = os.path.join(checkpoint, "appended_batches")
-
-    def done(self, batch_id: int) -> bool:
-        try:
-            seen = self.spark.read.parquet(self.path).where(f"batch_id = {int(batch_id)}")
-        except AnalysisException:
-            return False
-        return not seen.isEmpty()
-
-    def record(self, batch_id: int) -> None:
-        row = self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
-        row.coalesce(1).write.mode("append").parquet(self.path)
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storefeed.tables import catalog, writes
+
+MARK_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def append_once(spark: SparkSession, table: str, rows: DataFrame, owner: str, key: object) -> None:
+    """Append ``rows`` to ``table``, once for each ``key`` of an ``owner`` (a query's checkpoint).
+
+    ``rows`` have the table's columns; they are not computed if the append was
+    finished before.
+    """
+    kind = writes.file_format(spark, table)
+    location = catalog.table_location(spark, table).rstrip("/")
+    folder = f"{location}/_appends-{hashlib.sha256(owner.encode()).hexdigest()[:16]}/{key}"
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    attempts = [s.getPath().toString() for s in files.listStatus(path_of(folder))] if files.exists(path_of(folder)) else []
+    done = next((a for a in attempts if files.exists(path_of(f"{a}/_SUCCESS"))), None)
+    if done is None:
+        done = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.format(kind).option(MARK_DONE, "true").save(done)
+    for status in files.listStatus(path_of(done)):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not files.rename(status.getPath(), path_of(f"{location}/{name}")):
+            raise OSError(f"could not move {name} into {table}")
+    spark.catalog.refreshTable(table)

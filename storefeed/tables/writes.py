@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from storefeed.tables import catalog
 
-_VERSION_SUFFIX = re.compile(r"-v\d{14}-[0-9a-f]{8}$")
+_VERSION_SUFFIX = re.compile(r"-v\d{14}-[0-9a-f]{8}(/outcome=\w+)?$")
+FILE_FORMATS = ("parquet", "orc")
 TRANSACTIONAL_FORMATS = {"delta", "iceberg", "hudi"}
 
 
@@ -29,6 +30,14 @@ def _provider(spark: SparkSession, table: str) -> str:
     return ""
 
 
+def file_format(spark: SparkSession, table: str) -> str:
+    """The format of a table made of plain files; any other is refused."""
+    kind = _provider(spark, table)
+    if kind not in FILE_FORMATS:
+        raise catalog.TableContractError(f"{table} is a {kind or 'unknown'} table; only {', '.join(FILE_FORMATS)} can be written")
+    return kind
+
+
 def new_version_location(spark: SparkSession, table: str) -> str:
     """A fresh folder beside the table's current data, named for this write."""
     base = _VERSION_SUFFIX.sub("", catalog.table_location(spark, table).rstrip("/"))
@@ -52,8 +61,9 @@ def replace_contents(spark: SparkSession, table: str, rows: DataFrame) -> None:
     if _provider(spark, table) in TRANSACTIONAL_FORMATS:
         conformed.write.insertInto(table, overwrite=True)
         return
+    kind = file_format(spark, table)
     location = new_version_location(spark, table)
-    conformed.write.mode("errorifexists").parquet(location)
+    conformed.write.mode("errorifexists").format(kind).save(location)
     switch_location(spark, table, location)
 
 
@@ -86,35 +96,38 @@ def replace_with_rejects(spark: SparkSession, table: str, judged: DataFrame, kep
     are written by one job into a fresh folder, split by outcome; the table is
     then switched to the kept half and the reject table to the other.
     """
+    kind = file_format(spark, table)
     fields = catalog.table_fields(spark, table)
     table_cols = catalog.conform(judged, fields, table, guard=kept, keep=reject_columns)
     staged = table_cols.withColumn("outcome", F.when(kept, F.lit("kept")).otherwise(F.lit("rejected")))
     location = new_version_location(spark, table)
     # Two outcome folders: one open writer each, so tasks need not sort their rows by outcome.
     with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
-        staged.write.mode("errorifexists").partitionBy("outcome").parquet(location)
+        staged.write.mode("errorifexists").partitionBy("outcome").format(kind).save(location)
     kept_dir = f"{location}/outcome=kept"
     rejected_dir = f"{location}/outcome=rejected"
-    _ensure_folder(spark, kept_dir, staged.drop("outcome"))
+    _ensure_folder(spark, kept_dir, staged.drop("outcome"), kind)
     switch_location(spark, table, kept_dir)
     if reject_table:
-        _ensure_folder(spark, rejected_dir, staged.drop("outcome"))
-        rejects = spark.read.parquet(rejected_dir).select(*reject_columns)
-        _point_table(spark, reject_table, rejected_dir, rejects)
+        _ensure_folder(spark, rejected_dir, staged.drop("outcome"), kind)
+        rejects = spark.read.format(kind).load(rejected_dir).select(*reject_columns)
+        _point_table(spark, reject_table, rejected_dir, rejects, kind)
 
 
-def _ensure_folder(spark: SparkSession, path: str, like: DataFrame) -> None:
-    """Write an empty Parquet dataset at ``path`` if no rows landed there."""
+def _ensure_folder(spark: SparkSession, path: str, like: DataFrame, kind: str) -> None:
+    """Write an empty dataset at ``path`` if no rows landed there."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(path).schema
     except Exception:
-        spark.createDataFrame([], like.schema).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([], like.schema).write.mode("errorifexists").format(kind).save(path)
 
 
-def _point_table(spark: SparkSession, table: str, path: str, rows: DataFrame) -> None:
-    """Make ``table`` read the Parquet data at ``path``, creating it over that path if missing."""
+def _point_table(spark: SparkSession, table: str, path: str, rows: DataFrame, kind: str) -> None:
+    """Make ``table`` read the data at ``path``, creating it over that path if missing."""
     if spark.catalog.tableExists(table):
+        if file_format(spark, table) != kind:
+            raise catalog.TableContractError(f"{table} is not a {kind} table like the one it holds rejects of")
         switch_location(spark, table, path)
     else:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {catalog._literal(path)}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} LOCATION {catalog._literal(path)}")

@@ -30,12 +30,13 @@ def python_records(values):
     return [r for r in csv.reader(io.StringIO(text, newline="")) if r]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_assemble_records_matches_python_reader(spark, broadcast_rows):
+@pytest.mark.parametrize("block_lines", [2, 4096])
+def test_assemble_records_matches_python_reader(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(multiline, "BLOCK_LINES", block_lines)
     values = [
         "a,b,c", "", '"multi', 'line",x', "plain", '"three', "", 'lines",y', '"a ""q""",z', "   ", "last",
     ]
-    got = multiline.assemble_records(lines_df(spark, {"f": values}), broadcast_rows=broadcast_rows) \
+    got = multiline.assemble_records(lines_df(spark, {"f": values})) \
         .orderBy("record_no").collect()
     from storefeed.functions import csvtext
     split = spark.createDataFrame([(r.record,) for r in got], "record string") \
@@ -45,6 +46,15 @@ def test_assemble_records_matches_python_reader(spark, broadcast_rows):
     assert not any(r.unclosed for r in got)
 
 
+def test_quote_inside_a_field_is_literal(spark):
+    """Made-up lines; only a quote at a field's start may open a field over several lines."""
+    values = ['a,The 5" Ruler,b', 'c,"two', 'lines",d', 'e 7"', '"open, never closed', "x", "y"]
+    frame = lines_df(spark, {"f": values, "g": ['5" only']})
+    got = {(r.source_file, r.first_line): (r.record, r.unclosed) for r in multiline.assemble_records(frame).collect()}
+    assert got == {("f", 1): (values[0], False), ("f", 2): ('c,"two\nlines",d', False), ("f", 4): ('e 7"', False),
+                   ("f", 5): (values[4], True), ("g", 1): ('5" only', False)}
+
+
 def test_unclosed_quote_marks_record(spark):
     got = multiline.assemble_records(lines_df(spark, {"f": ["a", '"open', "rest"]})).collect()
     assert sorted((r.first_line, r.unclosed) for r in got) == [(1, False), (2, True)]
@@ -83,11 +93,13 @@ def test_budget_per_file(spark):
         "two": [HEADER_LINE, ROW, ROW.replace("120", "3.0M"), ROW.replace("2018-01-07", "2018-13-45")],
         "one_b": [HEADER_LINE, ",ART,4.1,120,19.0,10000,Free,0,E,A,2018-01-07,1,2", ROW],
         "short": [HEADER_LINE, ROW, "A,B,C,D,E,F,G,H,I,J"],
+        "empty": [HEADER_LINE],
     }
-    verdict = {r.staged_file: r for r in step.budget_verdict(step.judge_staged(staged(spark, files))).collect()}
+    lines = staged(spark, files)
+    verdict = {r.staged_file: r for r in step.budget_verdict(step.judge_staged(lines), lines).collect()}
     assert {k: (v.records, v.bad, v.loaded, v.appended) for k, v in verdict.items()} == {
         "zero": (2, 0, True, 2), "one": (2, 1, True, 1), "two": (3, 2, False, 0),
-        "one_b": (2, 1, True, 1), "short": (2, 1, True, 1),
+        "one_b": (2, 1, True, 1), "short": (2, 1, True, 1), "empty": (0, 0, True, 0),
     }
 
 

@@ -135,3 +135,24 @@ def test_message_count_over_many_triggers(spark, scratch):
     for k in range(120):
         publish(spark, topic, [(k, "x")])
     assert jobs.count_messages(spark, topic, os.path.join(scratch, "ck"), max_files_per_trigger=1) == 120
+
+
+def test_crash_between_writes_leaves_no_row_twice(spark, scratch, db, monkeypatch):
+    """The first run dies after the rows are appended and before the rejects are."""
+    make_table(spark, f"{db}.apps", APP_SCHEMA, {"app"})
+    jobs.create_quarantine_table(spark, f"{db}.rejects")
+    topic, ck = os.path.join(scratch, "topic"), os.path.join(scratch, "ck")
+    publish(spark, topic, [(0, line("A", 4.1)), (1, "broken,line")])
+    append = jobs.append_once
+
+    def dies(spark, table, *rest):
+        if table.endswith("rejects"):
+            raise OSError("made up for the test")
+        append(spark, table, *rest)
+
+    monkeypatch.setattr(jobs, "append_once", dies)
+    with pytest.raises(Exception, match="made up"):
+        jobs.start_ingest(spark, topic, f"{db}.apps", ck, f"{db}.rejects", available_now=True).awaitTermination()
+    monkeypatch.setattr(jobs, "append_once", append)
+    jobs.start_ingest(spark, topic, f"{db}.apps", ck, f"{db}.rejects", available_now=True).awaitTermination()
+    assert (spark.table(f"{db}.apps").count(), spark.table(f"{db}.rejects").count()) == (1, 1)
