@@ -16,30 +16,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is its smallest node. Each round links every node's larger
     neighbours to its smallest one, then shortens the chains left; both are an
     aggregate and a join, so a node with very many links stays spread over
-    tasks. Rounds end when the edges no longer change. Null ends are ignored.
+    tasks. Rounds end when all edges form stars. Null ends are ignored.
     """
-    def turn(df: DataFrame) -> DataFrame:
-        return df.select(F.col("v").alias("u"), F.col("u").alias("v"))
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-
-    stars = written(edges.select("u", "v").where("u <> v").distinct(), "edges")
-    seen = state(stars)
+    stars = written(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                    .where("u <> v and u is not null and v is not null").distinct(), "edges")
     for _ in range(MAX_ROUNDS):
-        both = stars.union(turn(stars))
+        if _all_stars(stars):
+            break
+        both = stars.union(stars.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = written(large, "large-stars")
+        large = written(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")),
+                        "large-stars")
         # Every edge now points to a smaller node.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = written(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "small-stars")
-        now = state(stars)
-        if now == seen:
-            break
-        seen = now
     else:
         raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     nodes = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.union(stars.select("v", "v").distinct())
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one edge and is no other edge's smaller end."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    each = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return each.where("up > 1 or (up = 1 and down = 1)").isEmpty()

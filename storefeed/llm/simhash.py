@@ -159,6 +159,18 @@ def _direct(points: np.ndarray, at: np.ndarray, max_bits: int) -> list[tuple[np.
     return found
 
 
+def first_reachable(n: int, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions the first one that the links (u, v) connect it to."""
+    first = np.arange(n)
+    while True:
+        a, b = first[u], first[v]
+        if (a == b).all():
+            return first
+        np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+        while (first[first] != first).any():
+            first = first[first]
+
+
 def near_links(distinct: DataFrame, max_bits: int = 3, bands: int = 2) -> DataFrame:
     """Links (u, v) between the distinct fingerprints ``fp`` that connect every near pair."""
     masks = [sum(1 << k for k in range(64) if k * bands // 64 == band) for band in range(bands)]
@@ -179,7 +191,9 @@ def near_links(distinct: DataFrame, max_bits: int = 3, bands: int = 2) -> DataFr
         points = np.sort(frame["fp"].to_numpy(np.int64))
         pairs = links(points.view(np.uint64), masks[int(key[0])], radius, max_bits)
         ends = [np.concatenate([p[k] for p in pairs]) if pairs else np.zeros(0, int) for k in (0, 1)]
-        return pd.DataFrame({"u": points[ends[0]], "v": points[ends[1]]})
+        first = first_reachable(len(points), *ends)
+        member = np.flatnonzero(first < np.arange(len(points)))
+        return pd.DataFrame({"u": points[member], "v": points[first[member]]})
 
     dealt = distinct.select("fp").mapInPandas(shards, "band int, shard int, fp long")
     return dealt.groupBy("band", "shard").applyInPandas(search, "u long, v long")
