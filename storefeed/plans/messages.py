@@ -7,7 +7,7 @@ its message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefeed.functions import values as V
@@ -16,6 +16,7 @@ from storefeed.sources.tables import read_table
 
 WINDOW_30S = "30 seconds"
 WINDOW_DAY = "1 day"
+WATERMARK_DELAYS_S = (0, 10, 60, 600, 3600, 21600)
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +112,43 @@ def message_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("received_at").alias("last_received"),
         F.max(delay).alias("max_delay_s"),
     )
+
+
+def with_greatest_earlier(rows: DataFrame, event_time: str, arrival: str) -> DataFrame:
+    """Add ``watermark``: the greatest event time among rows that arrived strictly earlier, in microseconds.
+
+    Taken over whole minutes of arrival first, then within each minute, so
+    only one row per minute is sorted in one place.
+    """
+    rows = rows.withColumns({"_minute": F.date_trunc("minute", arrival), "_at": F.unix_micros(arrival),
+                             "_event": F.unix_micros(event_time)})
+    minutes = rows.groupBy("_minute").agg(F.max("_event").alias("_greatest")).withColumn(
+        "_before", F.max("_greatest").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)))
+    within = F.max("_event").over(
+        Window.partitionBy("_minute").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1))
+    return (rows.withColumn("_within", within).join(minutes.select("_minute", "_before"), "_minute")
+            .withColumn("watermark", F.greatest("_before", "_within"))
+            .drop("_minute", "_at", "_event", "_within", "_before"))
+
+
+def watermark_delay_cost(spark: SparkSession, tables_dir: str,
+                         delays: tuple[int, ...] = WATERMARK_DELAYS_S) -> DataFrame:
+    """For each watermark delay in seconds, the ratings a 30-second windowed mean would drop as late.
+
+    ``means_hit`` counts the (window, category) means that lose a rating.
+    """
+    msgs = feed_messages(spark, tables_dir).select("publish_time", "received_at", "value")
+    kept = cleaning.clean_lenient(records.explode_message_records(msgs, value="value", record="record"),
+                                  value="record", keep=["publish_time", "received_at"])
+    timed = with_greatest_earlier(kept.select("publish_time", "received_at", "category", "rating"),
+                                  "publish_time", "received_at")
+    rated = aggregates.assign_window(timed.where("rating is not null"), "publish_time", WINDOW_30S)
+    behind = F.col("watermark") - F.unix_micros("window_end")
+    means = rated.groupBy("window_end", "category").agg(
+        F.count("*").alias("rated"), *[F.count_if(behind >= d * 1_000_000).alias(f"late_{d}") for d in delays])
+    totals = means.agg(F.coalesce(F.sum("rated"), F.lit(0)).alias("rated"), *[
+        F.struct(F.coalesce(F.sum(f"late_{d}"), F.lit(0)).alias("late"),
+                 F.count_if(F.col(f"late_{d}") > 0).alias("means_hit")).alias(f"of_{d}") for d in delays])
+    each = F.array(*[F.struct(F.lit(d).cast("long").alias("delay_seconds"), "rated", f"of_{d}.late", f"of_{d}.means_hit")
+                     for d in delays])
+    return totals.select(F.inline(each))
