@@ -1,10 +1,10 @@
 """From raw documents to training tokens.
 
-Five stages, each over all that the one before kept: drop documents without a
-recognisable language, keep one of each group of near duplicates, drop those
-that hold benchmark passages, sample to target weights, and encode the rest as
-token ids. Each stage's result is written to the shared folder before the next
-starts, so a lost executor costs one stage at most.
+Five stages, each over all that the one before kept: drop documents without any
+letter and fill in missing languages, keep one of each group of near duplicates,
+drop those that hold benchmark passages, sample to target weights, and encode the
+rest as token ids. Each stage's result is written to the shared folder before the
+next starts, so a lost executor costs one stage at most.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ def _those(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has a language; fill in ``lang`` where it is missing."""
+    """Drop documents without a letter; fill in ``lang`` where it is missing and can be told.
+
+    Where no document has a ``lang`` to learn from, it stays null.
+    """
     labelled = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("label"))
-    found = langid.identify(docs, langid.train(labelled)).where(F.col("lang_pred") != langid.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = langid.identify(docs.where(F.col("text").rlike(r"\p{L}")), langid.train(labelled))
+    told = F.nullif("lang_pred", F.lit(langid.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,3 +113,10 @@ def test_pipeline_stages_take_effect(spark, data_dir):
     assert tokens.count() == docs.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_documents_stay_where_no_language_is_labelled(spark):
+    texts = ["plain words", "漢字", "12 34", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(0, "plain words", None), (1, "漢字", None)]
