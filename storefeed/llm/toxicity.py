@@ -51,51 +51,57 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.logit(np.array(at, int)), -30, 30))))
 
 
-def telling_terms(rows: list[np.ndarray], labels: np.ndarray, least: int = 3, threshold: float = 15.0) -> np.ndarray:
-    """Terms in at least ``least`` rows whose likelihood ratio ties them to the label."""
-    sizes = np.array([(labels == k).sum() for k in (0, 1)], float)
-    seen = np.stack([np.bincount(np.concatenate([np.zeros(0, int), *(r for r, y in zip(rows, labels) if y == k)]),
-                                 minlength=BUCKETS) for k in (0, 1)]).astype(float)
-    total = seen.sum(axis=0)
-    ratio = np.zeros(BUCKETS)
-    for count, size in ((seen, total), (sizes[:, None] - seen, sizes.sum() - total)):
-        expected = size * sizes[:, None] / sizes.sum()
-        ratio += 2 * (count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
-    return np.flatnonzero((total >= least) & (ratio >= threshold))
-
-
-def fit(rows: list[np.ndarray], labels: np.ndarray, odds: float = 1.0, factors: int = 4, epochs: int = 30,
-        rate: float = 0.2, l2: float = 1e-4) -> FactorizationMachine:
-    """Train by stochastic gradients with per-weight rates (AdaGrad).
-
-    ``odds`` is how much likelier the label is among the rows than in the
-    corpus; the bias makes up for it.
+def fit(rows: list[np.ndarray], labels: np.ndarray, odds: float = 1.0, least: int = 3, factors: int = 4,
+        alone: int = 10, together: int = 15, rate: float = 2.0, l1: float = 0.25, l2: float = 0.1,
+        ridge: float = 0.15) -> FactorizationMachine:
+    """Train on all terms that occur in at least ``least`` rows.
+
+    The weights are learnt by follow-the-regularised-leader. Their L1 part is
+    measured in standard deviations of what a term without meaning would
+    gather, so it leaves rare and common terms alike at zero. After ``alone``
+    epochs the factors join in and learn what the weights can't express; their
+    ridge keeps down pairs that tell nothing. ``odds`` is how much likelier the
+    label is among the rows than in the corpus; the bias makes up for it.
     """
     if not len(rows) or labels.min() == labels.max():
         return FactorizationMachine()
-    kept = telling_terms(rows, labels)
+    seen = np.zeros(BUCKETS, np.int64)
+    for r in rows:
+        seen[r] += 1
+    kept = np.flatnonzero(seen >= least)
     column = np.full(BUCKETS, -1)
     column[kept] = np.arange(len(kept))
     rows = [c[c >= 0] for c in (column[r] for r in rows)]
-    order = np.random.default_rng(0)
-    w, v = np.zeros(len(kept)), order.normal(0, 0.02, (len(kept), factors))
-    w2, v2, bias, bias2 = np.full(len(kept), 1e-2), np.full(v.shape, 1e-2), 0.0, 1e-2
-    for _ in range(epochs):
+    share, order = labels.mean(), np.random.default_rng(0)
+    threshold = l1 * np.sqrt(seen[kept] * share * (1 - share)) / len(rows)  # for each row that was learnt from
+    z, n = np.zeros(len(kept)), np.zeros(len(kept))
+    v, v2 = order.normal(0, 0.05, (len(kept), factors)), np.ones(len(kept))
+    bias, bias2, steps = float(np.log(share / (1 - share))), 1.0, 0
+
+    def weights(at: np.ndarray | slice) -> np.ndarray:
+        return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - threshold[at] * steps, 0) / ((1 + np.sqrt(n[at])) / rate + l2)
+
+    for epoch in range(alone + together):
         for k in order.permutation(len(rows)):
+            steps += 1
             at = rows[k]
-            own = v[at]
-            total = own.sum(axis=0)
-            logit = bias + w[at].sum() + 0.5 * (total @ total - (own * own).sum())
+            w = weights(at)
+            logit = bias + w.sum()
+            if epoch >= alone:
+                own = v[at]
+                total = own.sum(axis=0)
+                logit += 0.5 * (total @ total - (own * own).sum())
             error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[k]
             bias2 += error * error
-            bias -= rate * error / np.sqrt(bias2)
-            g = error + l2 * w[at]
-            w2[at] += g * g
-            w[at] -= rate * g / np.sqrt(w2[at])
-            g = error * (total - own) + l2 * own
-            v2[at] += g * g
-            v[at] -= 0.3 * rate * g / np.sqrt(v2[at])
-    return FactorizationMachine({int(t): k for k, t in enumerate(kept)}, w, v, bias - float(np.log(odds)))
+            bias -= 0.2 * error / np.sqrt(bias2)
+            before = n[at]
+            n[at] = before + error * error
+            z[at] += error - (np.sqrt(n[at]) - np.sqrt(before)) / rate * w
+            if epoch >= alone:
+                g = error * (total - own) + ridge * own
+                v2[at] += (g * g).sum(axis=1)
+                v[at] = own - 0.1 * g / np.sqrt(v2[at])[:, None]
+    return FactorizationMachine({int(t): k for k, t in enumerate(kept)}, weights(slice(None)), v, bias - float(np.log(odds)))
 
 
 def train(labelled: DataFrame, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
