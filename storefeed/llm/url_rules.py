@@ -3,19 +3,25 @@
 URLs that a stated rule decides are the labels. FP-growth mines which
 combinations of URL tokens go with either verdict; confident combinations
 become rules, found through an inverted index by one of their tokens, and
-decide the URLs that no stated rule fits.
+decide the URLs that no stated rule fits. All tokens common enough to support a
+rule take part.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections import defaultdict
+from itertools import combinations
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefeed.llm.shared import written
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 VERDICTS = ("allow", "block")
-# Tokens mined together. They bound the combinations, and so the rules, to 2**16.
-MAX_TOKENS = 16
+RULE_TOKENS = 4  # in a rule at most; tokens that always occur together count as one
+Rule = tuple[frozenset[int], str, float]  # numbers of its tokens, verdict, confidence
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -54,56 +60,92 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(domains, *tagged))
 
 
+def number_tokens(sets: DataFrame, least: float) -> dict[str, int]:
+    """Numbers, by falling count, of the tokens in at least ``least`` rows.
+
+    Tokens that occur in exactly the same rows say the same and share a number.
+    """
+    where = [F.bit_xor(F.xxhash64("tokens", F.lit(k))).alias(f"where{k}") for k in (0, 1)]
+    counts = (sets.select(F.explode("tokens").alias("token"), "tokens", "n").groupBy("token")
+              .agg(F.sum("n").alias("n"), *where).where(F.col("n") >= least).collect())
+    groups = defaultdict(list)
+    for token, *rows in sorted(counts, key=lambda r: (-r["n"], r["token"])):
+        groups[tuple(rows)].append(token)
+    return {token: number for number, tokens in enumerate(groups.values()) for token in tokens}
+
+
+def grow_patterns(paths: DataFrame, least: float) -> dict[frozenset[int], tuple[int, int]]:
+    """{pattern: (rows, blocked rows)} of all patterns of up to RULE_TOKENS numbers in at least ``least`` rows.
+
+    FP-growth, with the trees as tables: a row is a path above a pattern, with
+    the rows that share it. Patterns grow by one number of the path at a time.
+    """
+    sums = F.sum("n").alias("n"), F.sum("blocked").alias("blocked")
+    base, found = paths.withColumn("pattern", F.array().cast("array<int>")), {}
+    for _ in range(RULE_TOKENS):
+        grown = base.select("pattern", "path", "n", "blocked", F.posexplode("path").alias("at", "number")).select(
+            F.array_append("pattern", F.col("number")).alias("pattern"), F.slice("path", F.lit(1), F.col("at")).alias("path"),
+            "n", "blocked")
+        grown = written(grown.groupBy("pattern", "path").agg(*sums), "patterns")
+        common = grown.groupBy("pattern").agg(*sums).where(F.col("n") >= least).collect()
+        if not common:
+            break
+        found |= {frozenset(r["pattern"]): (r["n"], r["blocked"]) for r in common}
+        kept = paths.sparkSession.createDataFrame([(r["pattern"],) for r in common], "pattern array<int>")
+        base = grown.join(F.broadcast(kept), "pattern", "left_semi")
+    return found
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002,
-               min_confidence: float = 0.8) -> list[tuple[list[str], str, float]]:
-    """(tokens, verdict, confidence) mined from rows of ``tokens`` and ``verdict``.
+               min_confidence: float = 0.8) -> tuple[dict[str, int], list[Rule]]:
+    """(numbers of tokens, rules) mined from rows of ``tokens`` and ``verdict``.
 
-    The tokens that tell most about the verdict, counted over all rows, are
-    mined together. A rule is dropped if fewer of its tokens say the same with
-    no less confidence. No labelled rows: no rules.
+    A rule is dropped if fewer of its tokens say the same with no less
+    confidence. No labelled rows: no rules.
     """
-    labelled = labelled.where(F.col("verdict").isin(*VERDICTS))
-    totals = labelled.agg(F.count("*"), F.avg((F.col("verdict") == "block").cast("int"))).first()
-    if not totals[0]:
-        return []
-    rows, blocked = totals
-    counts = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token").agg(
-        F.count("*").alias("n"), F.avg((F.col("verdict") == "block").cast("int")).alias("p"))
-    telling = (counts.where(F.col("n") >= min_support * rows)
-               .orderBy(F.desc(F.round(F.col("n") * F.pow(F.col("p") - F.lit(blocked), 2), 6)), "token")
-               .limit(MAX_TOKENS))
-    vocabulary = [r["token"] for r in telling.collect()]
-    items = F.array_append(F.filter("tokens", lambda x: x.isin(vocabulary)), F.concat(F.lit("verdict:"), "verdict"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(labelled.select(items.alias("items")))
-    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
-             .select("antecedent", "consequent", "confidence").collect())
-    rules: list[tuple[list[str], str, float]] = []
-    for tokens, (verdict,), confidence in sorted(found, key=lambda r: (len(r[0]), sorted(r[0]))):
-        verdict = verdict.removeprefix("verdict:")
-        if not any(v == verdict and c >= confidence and set(t) <= set(tokens) for t, v, c in rules):
-            rules.append((sorted(tokens), verdict, confidence))
-    return rules
-
-
-def mined_verdicts(rows: DataFrame, rules: list[tuple[list[str], str, float]], default: str) -> DataFrame:
-    """``rows`` with ``mined``: the verdict of the most confident rule all of whose tokens occur.
-
-    Rules are looked up by their first token, once for each set of known tokens
-    (at most 2**MAX_TOKENS sets, which is what is broadcast).
+    sets = (labelled.where(F.col("verdict").isin(*VERDICTS)).groupBy(F.array_sort("tokens").alias("tokens"))
+            .agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked")))
+    sets = written(sets, "url-tokens")
+    rows = sets.agg(F.sum("n")).first()[0]
+    if not rows:
+        return {}, []
+    numbers = number_tokens(sets, min_support * rows)
+
+    @F.pandas_udf("array<int>")
+    def path(tokens: pd.Series) -> pd.Series:
+        return pd.Series([sorted({numbers[t] for t in own if t in numbers}) for own in tokens], dtype=object)
+
+    patterns = grow_patterns(sets.select(path("tokens").alias("path"), "n", "blocked"), min_support * rows)
+    sure = {}
+    for pattern, (n, blocked) in patterns.items():
+        for verdict, agree in (("block", blocked), ("allow", n - blocked)):
+            if agree >= min_support * rows and agree >= min_confidence * n:
+                sure[pattern, verdict] = agree / n
+    return numbers, [(pattern, verdict, confidence) for (pattern, verdict), confidence in sure.items() if not any(
+        sure.get((frozenset(part), verdict), 0) >= confidence
+        for size in range(1, len(pattern)) for part in combinations(pattern, size))]
+
+
+def mined_verdict(tokens: Column, numbers: dict[str, int], rules: list[Rule], default: str) -> Column:
+    """The verdict of the most confident rule all of whose tokens occur, of the longest among equals.
+
+    Rules are looked up by their rarest token.
     """
-    if not rules:
-        return rows.withColumn("mined", F.lit(default))
-    known = sorted({t for tokens, _, _ in rules for t in tokens})
-    rows = rows.withColumn("known", F.array_sort(F.filter("tokens", lambda x: x.isin(known))))
-    index = rows.sparkSession.createDataFrame(
-        [(tokens[0], tokens, verdict, confidence) for tokens, verdict, confidence in rules],
-        "token string, needs array<string>, verdict string, confidence double")
-    sets = rows.select("known").distinct()
-    best = F.max_by("verdict", F.struct("confidence", F.size("needs"), "verdict"))
-    decided = (sets.withColumn("token", F.explode("known")).join(F.broadcast(index), "token")
-               .where(F.size(F.array_except("needs", "known")) == 0).groupBy("known").agg(best.alias("mined")))
-    return (rows.join(F.broadcast(decided), "known", "left").drop("known")
-            .withColumn("mined", F.coalesce("mined", F.lit(default))))
+    index = defaultdict(list)
+    best_first = sorted(rules, key=lambda r: (r[2], len(r[0]), r[1], sorted(r[0])), reverse=True)
+    for place, (needs, verdict, _) in enumerate(best_first):
+        index[max(needs)].append((place, needs, verdict))
+
+    def decide(own: list[str]) -> str:
+        known = {numbers[t] for t in own if t in numbers}
+        fit = (next(((place, verdict) for place, needs, verdict in index.get(k, ()) if needs <= known), None) for k in known)
+        return min(filter(None, fit), default=(0, default))[1]
+
+    @F.pandas_udf("string")
+    def verdicts(tokens: pd.Series) -> pd.Series:
+        return pd.Series([decide(own) for own in tokens], dtype=object)
+
+    return verdicts(tokens)
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -119,7 +161,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
             .select("id", "url", host.alias("host"), path.alias("path"))
             .withColumn("stated", stated_rule(F.col("host"), F.col("path"), rules))
             .withColumn("tokens", url_tokens(F.col("url"), F.col("host"), F.col("path"))))
-    mined = mine_rules(rows.select("tokens", F.col("stated.verdict").alias("verdict")))
-    return mined_verdicts(rows, mined, default).select(
+    numbers, mined = mine_rules(rows.select("tokens", F.col("stated.verdict").alias("verdict")))
+    return rows.withColumn("mined", mined_verdict(F.col("tokens"), numbers, mined, default)).select(
         F.col("id").alias(id_col), "host", "path", F.col("stated.rule").alias("rule"),
         F.coalesce("stated.verdict", "mined").alias("verdict"))

@@ -78,6 +78,16 @@ def test_mined_rules_decide_the_rest(spark):
     assert (got[100], got[101]) == ((None, "block"), (None, "allow"))
 
 
+def test_rules_are_mined_for_every_common_token(spark):
+    """Forty sections of one labelled site; each one's lesson holds for a site without a rule."""
+    verdicts = {f"part{chr(97 + k // 8)}{chr(97 + k % 8)}": ("allow", "block")[k % 2] for k in range(40)}
+    stated = [(verdict, f"a.com/{part}/") for part, verdict in verdicts.items()]
+    urls = [f"http://a.com/{part}/{k}" for part in verdicts for k in range(5)] + [f"http://b.org/{part}/1" for part in verdicts]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.path.split("/")[1]: r.verdict for r in url_rules.judge_urls(pages, stated).where("host = 'b.org'").collect()}
+    assert got == verdicts
+
+
 def test_main_text_leaves_out_what_is_not_article(spark):
     html = """<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body class="has-sidebar"><header>h</header>
       <nav><ul><li>menu</ul></nav><div id="cookie-notice">ok?</div><article><h1>Big &amp; small</h1><p>One <b>two<br>three
