@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. The DOM trees of a few pages of each
-host are aligned by simple tree matching: what stays the same in all of them is
-template, slots whose text varies are content. A page's text is then its blocks
+Pages of one host come from one template, or from one for each type of page. The
+DOM trees of a few different pages of each host and type are aligned by simple
+tree matching, which shows the element that holds the varying text. Blocks
+outside it that stay the same over all pages are template. A page's text is then its blocks
 outside the template and outside elements that by their kind hold no article
 text (menus, headers, footers, sidebars, adverts, forms, comments, ...).
 """
@@ -10,7 +11,6 @@ text (menus, headers, footers, sidebars, adverts, forms, comments, ...).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,7 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGES_PER_HOST = 8  # aligned to learn a host's template
+from storefeed.llm.shared import written
+
+PAGES_ALIGNED = 8  # to find the article's element in a type of page
+LEAST_PAGES = 3    # different ones that a template block stands on
+CONSTANT = 0.9     # share of the pages with text in a place that have the same text there
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -152,15 +156,29 @@ def signature(path: tuple[str, ...], text: str) -> int:
     return xxhash.xxh64_intdigest("\x00".join((*path, text)).encode("utf-8", "surrogatepass")) - 2**63
 
 
-def template_of(pages: list[str]) -> list[int]:
-    """Signatures of the constant blocks of a host's pages.
+def sketch(html: str) -> tuple[int, int, list[int], list[int]]:
+    """(type, content, paths, blocks) of a page, as hashes.
+
+    Pages of one type have the same named containers, numbers in names aside.
+    Each path with text is listed once with itself and once with each block.
+    """
+    blocks = list(dict.fromkeys(PageBlocks(html).blocks))
+    names = {re.sub(r"\d+", "#", label) for path, _ in blocks for label in path[:-1] if "." in label or label in FRAME}
+    content = signature((), "\x00".join(text for _, text in blocks))
+    places = {path: signature(path, "") for path, _ in blocks}
+    return (signature(tuple(sorted(names)), ""), content, [*places.values(), *(places[path] for path, _ in blocks)],
+            [*places.values(), *(signature(path, text) for path, text in blocks)])
+
+
+def outer_paths(pages: list[str]) -> list[int]:
+    """Hashes of the paths outside the element that holds the varying text of these pages.
 
-    Constant text inside the element that holds the varying slots stays: a
-    paragraph that many articles share is still article text. Under three
-    different pages, or if nothing varies, there is no telling: no template.
+    Constant text inside it stays: a paragraph that many articles share is still
+    article text. Under three different pages, or if nothing varies, there is no
+    telling: no paths.
     """
     trees = [tree(PageBlocks(html).blocks) for html in dict.fromkeys(pages)]
-    if len(trees) < 3:
+    if len(trees) < LEAST_PAGES:
         return []
     root = trees[0]
     for other in trees[1:]:
@@ -170,16 +188,17 @@ def template_of(pages: list[str]) -> list[int]:
         return (sum(len(t) for t, n in node.texts.items() if n < node.pages)
                 + sum(varying(kid) for kid in node.kids.values()))
 
-    total, found, todo = varying(root), [], [((), root, False)]
+    total, found, todo = varying(root), [], [((), root)]
     if not total:
         return []
     while todo:
-        path, node, inside = todo.pop()
+        path, node = todo.pop()
         # The smallest element with most of the varying text is the article's.
-        inside = inside or varying(node) > total / 2 and all(varying(k) <= total / 2 for k in node.kids.values())
-        if not inside:
-            found += [signature(path, t) for t, n in node.texts.items() if n == node.pages >= 3]
-        todo += [((*path, label), kid, inside) for label, kid in node.kids.items()]
+        if varying(node) > total / 2 and all(varying(k) <= total / 2 for k in node.kids.values()):
+            continue
+        if node.texts:
+            found.append(signature(path, ""))
+        todo += [((*path, label), kid) for label, kid in node.kids.items()]
     return sorted(found)
 
 
@@ -189,25 +208,49 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(text for path, text in blocks if not template or signature(path, text) not in template)
 
 
+def host_templates(rows: DataFrame) -> DataFrame:
+    """(host, template): hashes of the template blocks of each host that has some.
+
+    ``rows`` has (id, html, host). Copies of a page count once. Blocks are
+    counted over all pages of a host, and over those of each type, so that the
+    template of a rare type is found too.
+    """
+    @F.pandas_udf("type long, content long, paths array<long>, blocks array<long>")
+    def sketches(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([sketch(h) for h in html], columns=["type", "content", "paths", "blocks"])
+
+    rows = rows.where("host <> '' and html <> ''")
+    pages = written(rows.select("host", "id", sketches("html").alias("page")).select("host", "id", "page.*")
+                    .dropDuplicates(["host", "type", "content"]), "page-blocks")
+    pages = pages.withColumn("type", F.explode(F.array(F.lit(0).cast("long"), "type")))  # 0: all of the host
+    order = Window.partitionBy("host", "type").orderBy(F.xxhash64("content"), "content", "id")
+    chosen = (pages.select("host", "type", "content", "id").withColumn("k", F.row_number().over(order))
+              .where(F.col("k") <= PAGES_ALIGNED).select("host", "type", "id"))
+
+    def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"path": outer_paths(list(frame["html"]))}).assign(host=key[0], type=key[1])
+
+    outer = (rows.select("host", "id", "html").join(chosen, ["host", "id"]).select("host", "type", "html")
+             .groupBy("host", "type").applyInPandas(learn, "path long, host string, type long"))
+    counts = (pages.select("host", "type", F.explode(F.arrays_zip("paths", "blocks")).alias("at"))
+              .groupBy("host", "type", F.col("at.paths").alias("path"), F.col("at.blocks").alias("block"))
+              .agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES))
+    places = counts.where("path = block").select("host", "type", "path", F.col("n").alias("all"))
+    constant = (counts.where("path <> block").join(places, ["host", "type", "path"])
+                .where(F.col("n") >= CONSTANT * F.col("all")))
+    return (constant.join(outer, ["host", "type", "path"]).groupBy("host")
+            .agg(F.array_sort(F.collect_set("block")).alias("template")))
+
+
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url, text, n_chars) for every row; null or empty pages have an empty text.
 
-    Templates are learnt from up to PAGES_PER_HOST different pages of a host.
-    Pages without a host (null or malformed URL) have none.
+    Pages without a host (null or malformed URL) have no template.
     """
     host = F.lower(F.regexp_extract(F.col(url_col), "://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.coalesce(host, F.lit("")).alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("host", "id").where("host <> ''").distinct()
-              .withColumn("k", F.row_number().over(order)).where(F.col("k") <= PAGES_PER_HOST).drop("k"))
-
-    def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        found = template_of([h for h in frame["html"] if h])
-        return pd.DataFrame({"host": [key[0]], "template": [found]}).head(len(found) and 1)
-
-    templates = (rows.select("host", "id", "html").join(chosen, ["host", "id"]).groupBy("host")
-                 .applyInPandas(learn, "host string, template array<long>"))
+    templates = host_templates(rows.select("id", "html", "host"))
 
     @F.pandas_udf("string")
     def text_of(html: pd.Series, template: pd.Series) -> pd.Series:

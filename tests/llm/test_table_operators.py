@@ -110,6 +110,18 @@ def test_constant_blocks_of_a_host_are_template(spark):
     assert html_content.extract(pages.limit(0)).count() == 0
 
 
+def test_templates_of_rare_page_types_and_copied_pages(spark):
+    """One page in twenty is of another type; the other host is mostly copies of one page."""
+    def page(k, kind, note):
+        return f"<body><div class={kind}><p>{note}</p><div class=text><h2>Title {k}</h2><p>Story {k} " + f"w{k} " * 20 + "</p></div></div></body>"
+
+    rows = [(k, "http://big.com/%d" % k, page(k, "rare", "Rate this recipe") if k % 20 == 0 else page(k, "usual", "Join our club"))
+            for k in range(200)]
+    rows += [(k, "http://copies.com/%d" % k, page(max(k, 495), "usual", "Join our club")) for k in range(300, 500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r.text.startswith("Title") for r in html_content.extract(pages).collect())
+
+
 def test_pipeline_stages_take_effect(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = queries.table(spark, folder, "documents")
