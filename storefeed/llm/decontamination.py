@@ -5,13 +5,15 @@ its q-grams with the original (the q-gram lemma), and all of them lie close to
 one diagonal (position in the document minus position in the passage). So each
 document's q-grams are looked up among the benchmark's and counted in
 overlapping bands of diagonals; a band that reaches the count is verified by
-banded alignment.
+banded alignment. Short passages must occur word for word, between word borders.
 
 Text is compared in lower case with single spaces.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +25,19 @@ from storefeed.llm.shared import shared_folder
 
 Q = 10
 EDITS = 0.07            # edits allowed per character of a passage
-LEAST_CHARS = 40        # shorter passages say nothing about their source
+LEAST_CHARS = 40        # shorter passages must occur without edits
 BENCHMARK_CHARS = 4 << 20  # characters of the benchmark looked up in one pass over the documents
 TABLE_BITS = 22
 CHARS_AT_ONCE = 1 << 18
+TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
-def characters(text: str | None) -> np.ndarray:
-    plain = " ".join(text.lower().split()) if text else ""
-    return np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32)
+def plain(text: str | None) -> str:
+    return " ".join(text.lower().split()) if text else ""
+
+
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -57,8 +63,12 @@ class Benchmark:
     """The q-grams of a bounded number of passages, ready for look-up."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [(item, characters(text)) for item, text in items]
-        texts = [(item, text) for item, text in texts if len(text) >= LEAST_CHARS]
+        whole = [(item, plain(text)) for item, text in items]
+        self.short = defaultdict(list)  # by their first word or sign
+        for item, text in whole:
+            if len(text) < LEAST_CHARS and (first := TOKEN.search(text)):
+                self.short[first[0]].append((item, text))
+        texts = [(item, characters(text)) for item, text in whole if len(text) >= LEAST_CHARS]
         self.items, self.texts = [i for i, _ in texts], [t for _, t in texts]
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = budget(sizes)
@@ -99,14 +109,25 @@ class Benchmark:
             step, first = self.edits[passage[k]] + 1, int(band[k])
             yield int(passage[k]), int(first * step - len(text)), int((first + 2) * step - 1 - len(text))
 
+    def short_matches(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """(item, 0, start, end) of the first place of each short passage that cuts no word."""
+        seen = set()
+        for token in TOKEN.finditer(text) if self.short else ():
+            for item, passage in self.short.get(token[0], ()):
+                start, end = token.start(), token.start() + len(passage)
+                if (item, passage) not in seen and text.startswith(passage, start) and not re.fullmatch(r"\w\w", text[end - 1:end + 1]):
+                    seen.add((item, passage))
+                    yield item, 0, start, end
+
     def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item, edits, start, end) of the best place of each passage within its budget."""
+        text = plain(text)
         chars, best = characters(text), {}
         for passage, first, last in self.regions(chars):
             found = align(self.texts[passage], chars, first, last)
             if found and found[0] <= self.edits[passage] and (passage not in best or found < best[passage]):
                 best[passage] = found
-        return [(self.items[p], *found) for p, found in sorted(best.items())]
+        return [*((self.items[p], *found) for p, found in sorted(best.items())), *self.short_matches(text)]
 
 
 def align(passage: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int, int] | None:
@@ -143,9 +164,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """(id_col, item_id, edits, start, end): documents that hold a benchmark passage.
 
     Clean documents have no row. Positions count characters of the text in lower
-    case with single spaces. Null texts hold nothing; null, blank and very short
-    passages (under LEAST_CHARS) are not looked for. The benchmark is taken in
-    blocks of bounded size, each in one pass over the documents.
+    case with single spaces. Null texts hold nothing; null and blank passages are
+    not looked for. The benchmark is taken in blocks of bounded size, each in one
+    pass over the documents.
     """
     spark = documents.sparkSession
     schema = f"{id_col} {documents.schema[id_col].dataType.simpleString()}, item_id long, edits int, start int, end int"
