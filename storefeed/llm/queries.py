@@ -11,14 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefeed.llm import (decontamination, html_content, langid, mixing, simhash, substrings, token_store, toxicity,
-                           url_rules, vector_search)
+from storefeed.llm import (decontamination, html_content, langid, license_notices, mixing, simhash, substrings,
+                           token_store, toxicity, url_rules, vector_search)
 from storefeed.llm.shared import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
+LICENSE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
 # What ``vector_top_k`` returns, as DuckDB SQL.
 VECTOR_TOP_K_SQL = """
@@ -114,3 +115,35 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_rules.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, by set phrases and by licence templates."""
+    phrases = {f"{label}/phrase": phrase for label, phrase in LICENSE_PHRASES.items()}
+    found = license_notices.find_licenses(table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                          license_notices.TEMPLATES | phrases)
+    stated = F.filter("matches", lambda m: m["template"].endswith("/phrase"))
+    starts = F.transform(stated, lambda m: m["first_word"])
+    return found.select("doc_id", "n_words", F.size(stated).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        _labels(stated).alias("base_labels"), _labels(F.col("matches")).alias("labels"),
+                        F.col("license_share").alias("score"))
+
+
+def _labels(matches: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(
+        F.transform(matches, lambda m: F.split_part(m["template"], F.lit("/"), F.lit(1))))), ",")
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """What ``periodic_runs.find_runs`` found in every document: its most repetitive run, and digests."""
+    # Ratios of lengths below 2**26 differ as doubles whenever they differ.
+    order = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("less"), r["start"].alias("start"),
+                                                   r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    best = F.array_min(order)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *(best[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(best["length"] * 1000 / best["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
