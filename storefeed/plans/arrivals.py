@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefeed.plans import step
-from storefeed.schemas import APP_COLUMNS
 from storefeed.sources.tables import read_table
-from storefeed.streaming.ledger import append_once
 from storefeed.tables import catalog
+from storefeed.tables.loads import put_loads
+from storefeed.tables.saved import saved
 
 WATCHED_BUCKET = "listing-uploads"
 FINALIZE = "OBJECT_FINALIZE"
@@ -71,34 +71,27 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
     ``(source_file, line_no, value)`` of uploaded files and is read only for
     the new names. Outcomes: ``not_a_file`` (no lines), ``clean_failed``,
     ``over_budget`` or ``loaded``. Rows are appended, then the files are
-    recorded as processed.
+    recorded as processed. A load that stopped in between is repeated file by
+    file: each file's rows replace those of its earlier attempt.
     """
     fields = catalog.table_fields(spark, table)
     create_processed_table(spark, processed_table)
     done = spark.table(processed_table).select("name")
-    # Materialised in the checkpoint folder: the ledger changes below, and the
-    # names of this run must not change with it.
-    new = names.select("name").distinct().join(done, "name", "left_anti").checkpoint(eager=True)
+    new = saved(names.select("name").distinct().join(done, "name", "left_anti"), "names")
     file_lines = lines.join(new.withColumnRenamed("name", step.FILE), step.FILE, "left_semi")
-    rows = step.read_step_records(file_lines)
-    # One row per file, kept in the checkpoint folder: read by the accepted rows and the report.
-    verdict = step.step_verdict(file_lines, rows).checkpoint(eager=True)
-    cleaned = step.accepted_rows(rows, verdict)
-    step.stage_cleaned_csv(cleaned, staging_dir)
-    staged = step.read_staged_lines(spark, staging_dir).join(
-        new.withColumnRenamed("name", "staged_file"), "staged_file", "left_semi"
-    )
-    judged = step.judge_staged(staged, unit="part_file").checkpoint(eager=True)
-    budget_rows = step.budget_verdict(judged, staged, budget)
-    appended = step.rows_to_append(judged, budget_rows)
-    # The same names come again only if their load stopped before it was recorded below.
-    key = new.agg(F.count(F.lit(1)), F.sum(F.xxhash64("name").cast("decimal(38,0)"))).first()
-    append_once(spark, table, catalog.conform(appended.select(*APP_COLUMNS), fields, table), staging_dir,
-                f"{key[0]}_{key[1]}")
+    cleaned, verdict = step.step_outcomes(file_lines)
+    verdict = saved(verdict, "verdict")
+    staged = saved(step.staged_records(cleaned), "staged")
+    step.stage_records(staged, verdict, staging_dir)
+    # What has just been staged is loaded from the same records, without reading the CSV again.
+    judged = step.judge_records(staged, step.FILE, [f.name for f in fields if f.required])
+    budget_rows = saved(step.budget_verdict(judged, verdict, budget, step.FILE), "budget")
+    appended = step.rows_to_append(judged, budget_rows, step.FILE)
+    put_loads(spark, table, catalog.conform(appended, fields, table, keep=[step.FILE]), staging_dir, F.col(step.FILE))
 
     report = (
         new.join(verdict.withColumnRenamed(step.FILE, "name"), "name", "left")
-        .join(budget_rows.withColumnRenamed("staged_file", "name"), "name", "left")
+        .join(budget_rows.withColumnRenamed(step.FILE, "name"), "name", "left")
         .select(
             "name",
             F.when(F.col("clean_ok").isNull(), F.lit("not_a_file"))
@@ -108,6 +101,5 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
             F.coalesce(F.col("appended"), F.lit(0)).cast("bigint").alias("rows_appended"),
         )
     )
-    report.write.insertInto(processed_table)
-    spark.catalog.refreshTable(processed_table)
+    put_loads(spark, processed_table, report, staging_dir, F.col("name"))
     return spark.table(processed_table).join(new, "name", "left_semi")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame, SparkSession
+
 from storefeed.session import build_session
 
 
@@ -21,20 +23,29 @@ def _parser() -> argparse.ArgumentParser:
     strict.add_argument("--table-output", required=True)
 
     ingest = sub.add_parser("stream-ingest", help="append a topic's lenient rows to a table")
-    ingest.add_argument("--topic", required=True, help="topic folder of Parquet messages")
+    _topic_arguments(ingest)
     ingest.add_argument("--table", required=True)
     ingest.add_argument("--rejects")
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--once", action="store_true", help="drain what is there and stop")
 
     windows = sub.add_parser("stream-window-mean", help="mean rating per category per tumbling window")
-    windows.add_argument("--topic", required=True)
+    _topic_arguments(windows)
     windows.add_argument("--table", required=True)
     windows.add_argument("--checkpoint", required=True)
     windows.add_argument("--window", default="30 seconds")
     windows.add_argument("--delay", default="0 seconds")
     windows.add_argument("--once", action="store_true")
 
+    merge = sub.add_parser("stream-merge", help="keep one row per app in a table, its latest on a topic")
+    _topic_arguments(merge)
+    merge.add_argument("--table", required=True)
+    merge.add_argument("--versions", required=True, help="table that remembers each app's latest record")
+    merge.add_argument("--rejects")
+    merge.add_argument("--checkpoint", required=True)
+    merge.add_argument("--merge-every", type=int, default=1, help="triggers between two rewrites of the table")
+    merge.add_argument("--once", action="store_true")
+
     step = sub.add_parser("step-load", help="load uploaded files as their notifications arrive")
     step.add_argument("--events", required=True, help="folder of notification Parquet files")
     step.add_argument("--uploads", required=True, help="root folder of the uploaded files")
@@ -43,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     step.add_argument("--processed", required=True, help="ledger table of processed files")
     step.add_argument("--checkpoint", required=True)
     step.add_argument("--budget", type=int, default=1)
+    step.add_argument("--max-files-per-trigger", type=int, help="notification files taken at once")
     step.add_argument("--once", action="store_true")
 
     folder = sub.add_parser("folder-load", help="load files as they land in an upload folder")
@@ -55,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("--max-files-per-trigger", type=int, default=1000)
     folder.add_argument("--once", action="store_true")
 
+    load = sub.add_parser("load-staged", help="append staged CSV files to a table within a bad-record budget")
+    load.add_argument("--input", required=True, help="file, folder or glob of staged CSV files")
+    load.add_argument("--table", required=True)
+    load.add_argument("--create-from", help="JSON field list of the table, which must not exist yet")
+    load.add_argument("--budget", type=int, default=1)
+
     create = sub.add_parser("create-tables", help="create target tables from declared field lists")
     create.add_argument("--fields", required=True, help="Parquet table of declared fields")
     create.add_argument("--database", required=True)
@@ -62,6 +80,20 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _topic_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help="topic folder of Parquet messages, or a Kafka topic's name")
+    command.add_argument("--servers", help="Kafka servers; without them the topic is a folder")
+    command.add_argument("--max-files-per-trigger", type=int, help="message files taken at once from a folder")
+
+
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    from storefeed.sources import tables
+
+    if args.servers:
+        return tables.stream_kafka_topic(spark, args.servers, args.topic)
+    return tables.stream_topic(spark, args.topic, args.max_files_per_trigger)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
@@ -80,20 +112,38 @@ def main(argv: list[str] | None = None) -> None:
 
         if args.rejects:
             jobs.create_quarantine_table(spark, args.rejects)
-        jobs.start_ingest(spark, args.topic, args.table, args.checkpoint, args.rejects,
+        jobs.start_ingest(spark, _messages(spark, args), args.table, args.checkpoint, args.rejects,
                           available_now=args.once).awaitTermination()
     elif args.command == "stream-window-mean":
         from storefeed.streaming import jobs
 
-        jobs.start_window_means(spark, args.topic, args.table, args.checkpoint, args.window, args.delay,
+        jobs.start_window_means(spark, _messages(spark, args), args.table, args.checkpoint, args.window, args.delay,
                                 available_now=args.once).awaitTermination()
+    elif args.command == "stream-merge":
+        from storefeed.streaming import jobs, merge
+
+        if args.rejects:
+            jobs.create_quarantine_table(spark, args.rejects)
+        merge.start_merge(spark, _messages(spark, args), args.table, args.versions, args.checkpoint, args.rejects,
+                          args.merge_every, available_now=args.once).awaitTermination()
+    elif args.command == "load-staged":
+        from storefeed.plans import step
+        from storefeed.sources.files import read_numbered_lines
+
+        lines = read_numbered_lines(spark, args.input)
+        if args.create_from:
+            verdict = step.load_into_new_table(spark, args.create_from, lines, args.table, args.budget, step.FILE)
+        else:
+            verdict = step.load_staged(spark, lines, args.table, args.budget, step.FILE)
+        verdict.where("not loaded").show(1000, truncate=False)
     elif args.command == "step-load":
         from storefeed.sources.files import named_files
         from storefeed.streaming import file_arrival
 
         lines = named_files(spark, args.uploads)
         file_arrival.start_step_load(spark, args.events, lines, args.table, args.staging, args.processed,
-                                     args.checkpoint, args.budget, available_now=args.once).awaitTermination()
+                                     args.checkpoint, args.budget, available_now=args.once,
+                                     max_files_per_trigger=args.max_files_per_trigger).awaitTermination()
     elif args.command == "folder-load":
         from storefeed.streaming import file_arrival
 

@@ -1,8 +1,10 @@
 """Structured Streaming jobs over the listing topic.
 
-Both jobs read a topic folder of Parquet message files, split each delivery
-into records and judge every record alone with the lenient profile, exactly as
-the batch jobs do. Event time is the publish time of the message.
+Each job takes the topic as a streaming DataFrame in the topic layout (see
+``storefeed.sources.tables``: a folder of Parquet messages, or a broker's topic),
+splits each delivery into records and judges every record alone with the lenient
+profile, exactly as the batch jobs do. Event time is the publish time of the
+message.
 
 * ``start_ingest`` appends the typed rows of every kept record to the app
   table and the rejects to a quarantine table.
@@ -26,9 +28,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from storefeed.functions import values as V
 from storefeed.operators import aggregates, cleaning, records
 from storefeed.schemas import APP_COLUMNS
-from storefeed.sources.tables import stream_topic
-from storefeed.streaming.ledger import append_once
 from storefeed.tables import catalog
+from storefeed.tables.loads import put_loads
 
 
 def judged_records(messages: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def judged_records(messages: DataFrame) -> DataFrame:
     return cleaning.judge_lenient(recs, value="record")
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def with_trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     if available_now:
@@ -46,34 +47,40 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def start_ingest(spark: SparkSession, topic: str, table: str, checkpoint: str,
+def check_reject_table(spark: SparkSession, reject_table: str | None) -> None:
+    if reject_table and not spark.catalog.tableExists(reject_table):
+        raise catalog.TableContractError(f"reject table {reject_table} does not exist")
+
+
+def put_rejects(spark: SparkSession, reject_table: str | None, batch: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Append a judged micro-batch's rejected records, with their cause, to the quarantine table, if there is one."""
+    if reject_table:
+        rejects = batch.where(F.col("outcome") == "rejected")
+        put_loads(spark, reject_table, rejects, checkpoint, F.lit(batch_id))
+
+
+def start_ingest(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
                  reject_table: str | None = None, available_now: bool = False,
-                 processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the lenient rows of every delivery on ``topic`` to ``table``.
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Append the lenient rows of every delivery in the stream ``messages`` to ``table``.
 
     Rejected records, with message id, record number, text, publish time and
     cause, are appended to ``reject_table`` when given. No de-duplication: a
     redelivered message gives its rows again.
     """
     fields = catalog.table_fields(spark, table)
-    if reject_table and not spark.catalog.tableExists(reject_table):
-        raise catalog.TableContractError(f"reject table {reject_table} does not exist")
-    judged = judged_records(stream_topic(spark, topic, max_files_per_trigger))
+    check_reject_table(spark, reject_table)
+    judged = judged_records(messages)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         kept = batch.where(F.col("outcome") == "kept").select(*APP_COLUMNS)
-        append_once(spark, table, catalog.conform(kept, fields, table), checkpoint, batch_id)
-        if reject_table:
-            rejects = batch.where(F.col("outcome") == "rejected").select(
-                "message_id", "record_no", "record", "publish_time", "reason"
-            )
-            append_once(spark, reject_table, rejects, checkpoint, batch_id)
+        put_loads(spark, table, catalog.conform(kept, fields, table), checkpoint, F.lit(batch_id))
+        put_rejects(spark, reject_table, batch, checkpoint, batch_id)
         batch.unpersist()
 
     writer = judged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def create_quarantine_table(spark: SparkSession, name: str) -> None:
@@ -85,20 +92,24 @@ def create_quarantine_table(spark: SparkSession, name: str) -> None:
         )
 
 
-def window_state(messages: DataFrame, length: str, delay: str) -> DataFrame:
+def window_state(messages: DataFrame, length: str, delay: str, count_late: bool = True) -> DataFrame:
     """Per (window, category): float sum and count of ratings, watermarked on publish time.
 
     Every kept record advances the watermark, rated or not; the mean is
     finished after aggregation so unrated records still close windows.
+
+    Spark reports how many rows the watermark drops, but counts them after the
+    records of a window and category have been added up. With ``count_late``,
+    records first pass a step that looks at each alone (they carry ids of their
+    own, so none is taken for a repeat), and late ones are counted there.
     """
     kept = judged_records(messages).where(F.col("outcome") == "kept").select(
         F.col("publish_time").alias("event_time"), "category", "rating"
     )
-    return (
-        kept.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", length).alias("_w"), "category")
-        .agg(*aggregates.rating_sum_and_count("rating"))
-    )
+    rows = kept.withWatermark("event_time", delay).select(F.window("event_time", length).alias("_w"), "category", "rating")
+    if count_late:
+        rows = rows.withColumn("_id", F.expr("uuid()")).dropDuplicates(["_w", "_id"])
+    return rows.groupBy("_w", "category").agg(*aggregates.rating_sum_and_count("rating"))
 
 
 def finish_windows(state_rows: DataFrame, pinned=None) -> DataFrame:
@@ -114,27 +125,27 @@ def finish_windows(state_rows: DataFrame, pinned=None) -> DataFrame:
     )
 
 
-def start_window_means(spark: SparkSession, topic: str, table: str, checkpoint: str,
+def start_window_means(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
                        length: str = "30 seconds", delay: str = "0 seconds",
                        detail_table: str | None = None, available_now: bool = False,
-                       processing_time: str | None = None,
-                       max_files_per_trigger: int | None = None, pinned=None) -> StreamingQuery:
+                       processing_time: str | None = None, pinned=None, count_late: bool = True) -> StreamingQuery:
     """Append the mean rating per category and tumbling window to the window table.
 
     ``table`` takes (timestamp, category, rating); ``detail_table``, when
     given, also keeps window bounds and counts. Late records, behind the
-    watermark, are dropped and counted in the query's progress.
+    watermark, are dropped and counted one by one (see ``ProgressLog``);
+    without ``count_late`` the count is of groups, and state is smaller.
     """
     fields = catalog.table_fields(spark, table)
     detail_fields = catalog.table_fields(spark, detail_table) if detail_table else None
-    state = window_state(stream_topic(spark, topic, max_files_per_trigger), length, delay)
+    state = window_state(messages, length, delay, count_late)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finish_windows(batch, pinned).persist()
         means = catalog.conform(rows.select("timestamp", "category", "rating"), fields, table)
-        append_once(spark, table, means, checkpoint, batch_id)
+        put_loads(spark, table, means, checkpoint, F.lit(batch_id))
         if detail_fields:
-            append_once(spark, detail_table, catalog.conform(rows, detail_fields, detail_table), checkpoint, batch_id)
+            put_loads(spark, detail_table, catalog.conform(rows, detail_fields, detail_table), checkpoint, F.lit(batch_id))
         rows.unpersist()
 
     writer = (
@@ -142,7 +153,7 @@ def start_window_means(spark: SparkSession, topic: str, table: str, checkpoint:
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def create_window_detail_table(spark: SparkSession, name: str) -> None:
@@ -154,104 +165,83 @@ def create_window_detail_table(spark: SparkSession, name: str) -> None:
         )
 
 
-def trigger_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per trigger of a query's recent progress: batch id, rows read, late rows the
-    watermark dropped, and the watermark after the trigger.
-
-    Spark keeps the progress of the latest 100 triggers by default
-    (``spark.sql.streaming.numRecentProgressUpdates``, set before the session
-    starts); for a run that may have had more, this is an error, not a part.
-    """
-    rows = []
-    for p in _whole_progress(spark, query):
-        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
-    return spark.createDataFrame(
-        rows, "batch_id bigint, input_rows bigint, late_rows_dropped bigint, watermark string"
-    )
-
-
-def _whole_progress(spark: SparkSession, query: StreamingQuery) -> list:
-    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    progress = query.recentProgress
-    if len(progress) >= kept:
-        raise RuntimeError(f"only the latest {kept} triggers are known; "
-                           "raise spark.sql.streaming.numRecentProgressUpdates before the session starts")
-    return progress
-
-
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows the query's watermark discarded, over its whole run (see ``trigger_report``).
+class ProgressLog(StreamingQueryListener):
+    """What every trigger of the streams read and dropped, from when the log is opened.
 
-    Rows are counted where the watermark drops them, after the records of one
-    window and category in a task have been added up.
+    A query's own history keeps only its latest triggers. Use as a context
+    manager around the streams' run.
     """
-    total = 0
-    for progress in _whole_progress(SparkSession.active(), query):
-        for op in progress.stateOperators:
-            total += op.numRowsDroppedByWatermark
-    return total
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._triggers: dict[str, dict[int, tuple]] = {}
+        self._observed: dict[str, dict[int, dict]] = {}
+        self._ended: dict[str, threading.Event] = {}
+        self._lock = threading.Lock()
 
-class _ObservedMetricSum(StreamingQueryListener):
-    """Collects one observed metric of every trigger, per query, from the listener bus."""
+    def __enter__(self) -> ProgressLog:
+        self._spark.streams.addListener(self)
+        return self
 
-    def __init__(self, name: str, field: str):
-        self.name, self.field = name, field
-        self.values: dict[str, dict[int, int]] = {}
-        self.finished: dict[str, threading.Event] = {}
-        self._lock = threading.Lock()
+    def __exit__(self, *_) -> None:
+        self._spark.streams.removeListener(self)
 
-    def _event(self, query_id: str) -> threading.Event:
+    def _end(self, run_id: str) -> threading.Event:
         with self._lock:
-            return self.finished.setdefault(query_id, threading.Event())
+            return self._ended.setdefault(run_id, threading.Event())
 
     def onQueryStarted(self, event) -> None:
-        self._event(str(event.id))
+        self._end(str(event.runId))
 
     def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        metric = progress.observedMetrics.get(self.name)
-        if metric is not None:
-            with self._lock:
-                self.values.setdefault(str(progress.id), {})[progress.batchId] = metric[self.field]
+        p = event.progress
+        late = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        seen = {name: row.asDict() for name, row in p.observedMetrics.items()}
+        with self._lock:
+            self._triggers.setdefault(str(p.runId), {})[p.batchId] = (
+                p.batchId, p.numInputRows, late, p.eventTime.get("watermark"))
+            self._observed.setdefault(str(p.runId), {})[p.batchId] = seen
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryTerminated(self, event) -> None:
-        self._event(str(event.id)).set()
+        self._end(str(event.runId)).set()
 
-    def total(self, query_id: str, wait_s: float = 120.0) -> int:
-        if not self._event(query_id).wait(wait_s):
-            raise TimeoutError(f"the end of query {query_id} was not reported within {wait_s} s; its count is incomplete")
+    def triggers(self, query: StreamingQuery, wait_s: float = 120.0) -> list[tuple]:
+        """(batch id, rows read, late records dropped, watermark) of each trigger of a query that has ended."""
+        self._wait(query, wait_s)
         with self._lock:
-            return sum(self.values.get(query_id, {}).values())
+            return sorted(self._triggers.get(str(query.runId), {}).values())
 
+    def observed_sum(self, query: StreamingQuery, metric: str, field: str, wait_s: float = 120.0) -> int:
+        """Sum of an observed metric over all triggers of a query that has ended."""
+        self._wait(query, wait_s)
+        with self._lock:
+            return sum(seen[metric][field] for seen in self._observed.get(str(query.runId), {}).values() if metric in seen)
+
+    def _wait(self, query: StreamingQuery, wait_s: float) -> None:
+        if not self._end(str(query.runId)).wait(wait_s):
+            raise TimeoutError(f"the end of query {query.runId} was not reported within {wait_s} s; its log is incomplete")
 
-def count_messages(spark: SparkSession, topic: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> int:
-    """Messages received from ``topic`` during a bounded run, as a stream metric.
 
-    Each trigger observes its row count; a listener collects the metric of
-    every trigger (the query's own progress history keeps only the latest
-    ones), and the run ends when the topic is drained or at ``timeout_s``.
-    Only the count reaches the driver.
+def trigger_report(spark: SparkSession, log: ProgressLog, query: StreamingQuery) -> DataFrame:
+    """Per trigger of a query that has ended: rows read, late records dropped and the watermark."""
+    return spark.createDataFrame(
+        log.triggers(query), "batch_id bigint, input_rows bigint, late_rows_dropped bigint, watermark string")
+
+
+def count_messages(spark: SparkSession, messages: DataFrame, checkpoint: str, timeout_s: float | None = None) -> int:
+    """Messages received from the stream ``messages`` during a bounded run, as a stream metric.
+
+    Each trigger observes its row count, and the run ends when the topic is
+    drained or at ``timeout_s``. Only the counts reach the driver.
     """
-    messages = stream_topic(spark, topic, max_files_per_trigger)
     observed = messages.observe("topic_messages", F.count(F.lit(1)).alias("messages"))
-    listener = _ObservedMetricSum("topic_messages", "messages")
-    spark.streams.addListener(listener)
-    try:
-        query = (
-            observed.writeStream.format("noop")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    with ProgressLog(spark) as log:
+        query = (observed.writeStream.format("noop").option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
         query.awaitTermination(timeout_s)
         if query.isActive:
             query.stop()
-        return listener.total(str(query.id))
-    finally:
-        spark.streams.removeListener(listener)
+        return log.observed_sum(query, "topic_messages", "messages")

@@ -9,6 +9,7 @@ and enforced here.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,21 @@ def fields_by_table(schema_fields: DataFrame) -> dict[str, list[Field]]:
     return tables
 
 
+def fields_from_json(spark: SparkSession, path: str) -> list[Field]:
+    """Declared fields from a JSON file: a list of objects with name, type, mode and description, in column order.
+
+    Types and modes are those of ``declared_fields``; a field without a mode may be null.
+    """
+    text = "".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+    fields = []
+    for item in json.loads(text):
+        if (declared := str(item.get("type")).upper()) not in DECLARED_TYPES:
+            raise TableContractError(f"unknown declared type {item.get('type')} for {item.get('name')}")
+        fields.append(Field(item["name"], DECLARED_TYPES[declared], str(item.get("mode")).upper() == "REQUIRED",
+                            item.get("description") or ""))
+    return fields
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

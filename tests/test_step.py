@@ -116,6 +116,27 @@ def test_staging_round_trip(spark, scratch):
     assert step.read_staged_step_rows(spark, staging).count() == 1
 
 
+def test_a_staged_file_has_one_header_and_replaces_its_earlier_copy(spark, scratch):
+    rows = [GOOD.replace("Sketch Pad", f"App {k}") for k in range(400)]
+    files = {"big.csv": [HEADER_LINE, *rows], "small.csv": [HEADER_LINE, GOOD]}
+    cleaned, verdict = step.step_outcomes(lines_df(spark, files))
+    staging = os.path.join(scratch, "staged")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # several parts for the big file
+    try:
+        step.stage_cleaned_csv(cleaned, staging)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    big = os.path.join(staging, "source_file=big.csv")
+    parts = [open(os.path.join(big, name), encoding="utf-8").read() for name in sorted(os.listdir(big)) if name.startswith("part-")]
+    assert len(parts) > 1 and "".join(parts).splitlines().count(HEADER_LINE) == 1
+    assert parts[0].startswith(HEADER_LINE) and "".join(parts).count("\n") == 401
+    step.stage_cleaned_csv(cleaned.where("source_file = 'big.csv'"), staging, verdict)
+    assert step.read_staged_step_rows(spark, staging).where("source_file = 'small.csv'").count() == 0
+    left = {r.staged_file: r.n for r in step.read_staged_lines(spark, staging).groupBy("staged_file").agg(
+        F.count("*").alias("n")).collect()}
+    assert left == {"big.csv": 401, "small.csv": 1}
+
+
 def test_detect_new_files_matches_brute_force(spark, data_dir):
     events = read_table(spark, os.path.join(data_dir, "odd"), "file_events")
     got = {r.name: r for r in arrivals.detect_new_files(events).collect()}
@@ -220,3 +241,97 @@ def test_folder_load_takes_each_landed_file_once(spark, scratch):
     outcomes = {r.name: r.outcome for r in spark.table(f"{db}.processed").collect()}
     assert outcomes == {"2024-03-01/a.csv": "loaded", "2024-03-01/bad.csv": "clean_failed",
                         "2024-03-02/b.csv": "loaded"}
+
+
+def apps_table(spark, scratch, name="apps"):
+    db = "t" + os.path.basename(scratch).replace("-", "_").lower()
+    catalog.create_database(spark, db, os.path.join(scratch, "db"))
+    fields = [catalog.Field(f.name, f.dataType.simpleString().upper(), f.name == "app") for f in APP_SCHEMA]
+    catalog.create_table(spark, f"{db}.{name}", fields)
+    return f"{db}.{name}"
+
+
+def test_a_load_that_crashed_is_not_doubled_when_more_files_are_there(spark, scratch, monkeypatch):
+    """Notifications name a and b, only a is there; the load dies before recording it, and b lands."""
+    import datetime as dt
+
+    from storefeed.schemas import FILE_EVENT_SCHEMA
+    from storefeed.sources.files import named_files
+    from storefeed.streaming import file_arrival
+
+    table, uploads, events = apps_table(spark, scratch), os.path.join(scratch, "up"), os.path.join(scratch, "events")
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    made = [(f"e{n}", "OBJECT_FINALIZE", "listing-uploads", n, 1, 10, "text/csv", at, at) for n in ("a.csv", "b.csv")]
+    spark.createDataFrame(made, FILE_EVENT_SCHEMA).coalesce(1).write.parquet(events)
+
+    def land(name):
+        os.makedirs(uploads, exist_ok=True)
+        with open(os.path.join(uploads, name), "w", encoding="utf-8") as handle:
+            handle.write(f"{HEADER_LINE}\n{GOOD.replace('Sketch Pad', name)}\n")
+
+    def run():
+        file_arrival.start_step_load(spark, events, named_files(spark, uploads), table, os.path.join(scratch, "staged"),
+                                     f"{table}_done", os.path.join(scratch, "ck"), available_now=True).awaitTermination()
+
+    put = arrivals.put_loads
+
+    def dies(spark, into, *rest):
+        if into.endswith("_done"):
+            raise OSError("made up for the test")
+        put(spark, into, *rest)
+
+    land("a.csv")
+    monkeypatch.setattr(arrivals, "put_loads", dies)
+    with pytest.raises(Exception, match="made up"):
+        run()
+    assert [r.app for r in spark.table(table).collect()] == ["a.csv"]
+    monkeypatch.setattr(arrivals, "put_loads", put)
+    land("b.csv")
+    run()
+    assert sorted(r.app for r in spark.table(table).collect()) == ["a.csv", "b.csv"]
+
+
+FIELD_LIST = """[
+  {"name": "app", "type": "STRING", "mode": "REQUIRED", "description": "the app's name"},
+  {"name": "category", "type": "STRING"}, {"name": "rating", "type": "FLOAT", "mode": "NULLABLE"},
+  {"name": "reviews", "type": "INTEGER"}, {"name": "size", "type": "FLOAT"}, {"name": "installs", "type": "INTEGER"},
+  {"name": "type", "type": "STRING", "mode": "REQUIRED"}, {"name": "price", "type": "FLOAT"},
+  {"name": "content_rating", "type": "STRING"}, {"name": "genres", "type": "STRING"},
+  {"name": "last_updated", "type": "DATE"}, {"name": "current_ver", "type": "STRING"}, {"name": "android_ver", "type": "STRING"}
+]"""
+
+
+def test_new_table_from_a_json_field_list(spark, scratch):
+    path = os.path.join(scratch, "fields.json")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(FIELD_LIST)
+    table = apps_table(spark, scratch, "unused").replace("unused", "fresh")
+    lines = staged(spark, {"a": [HEADER_LINE, ROW, ROW.replace("Free", "")], "b": [HEADER_LINE, ROW.replace("4.1", "x"), ",", ROW]})
+    verdict = {r.staged_file: (r.bad, r.appended) for r in step.load_into_new_table(spark, path, lines, table).collect()}
+    assert verdict == {"a": (1, 1), "b": (2, 0)}  # a required type is missing in one row of a
+    assert spark.table(table).dtypes == [(f.name, f.dataType.simpleString()) for f in APP_SCHEMA]
+    fields = {f.name: f for f in catalog.table_fields(spark, table)}
+    assert fields["app"].comment == "the app's name" and [n for n, f in fields.items() if f.required] == ["app", "type"]
+    with pytest.raises(catalog.TableContractError, match="already exists"):
+        step.load_into_new_table(spark, path, lines, table)
+    assert spark.table(table).count() == 1
+    step.load_staged(spark, lines, table)  # the load by itself, into a table that exists
+    assert spark.table(table).count() == 2
+
+
+def test_unknown_type_in_a_field_list(spark, scratch):
+    path = os.path.join(scratch, "fields.json")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('[{"name": "a", "type": "MAP"}]')
+    with pytest.raises(catalog.TableContractError, match="MAP"):
+        catalog.fields_from_json(spark, path)
+
+
+def test_round_trip_loss(spark, scratch):
+    bad = GOOD.replace("120", "3.0M")
+    files = {"whole": [HEADER_LINE, GOOD, GOOD], "one": [HEADER_LINE, GOOD, bad], "two": [HEADER_LINE, GOOD, bad, bad],
+             "lines": [HEADER_LINE, '"Pad', 'Two"' + GOOD[len("Sketch Pad"):]], "refused": [GOOD], "blank": [""], "none": [HEADER_LINE]}
+    report = {r.source_file: (r.kept, r.bad, r.appended, r.lost) for r in
+              step.round_trip_loss(lines_df(spark, files), os.path.join(scratch, "staged")).collect()}
+    assert report == {"whole": (2, 0, 2, 0), "one": (2, 1, 1, 1), "two": (3, 2, 0, 3), "lines": (1, 0, 1, 0),
+                      "refused": (0, 0, 0, 0), "blank": (0, 0, 0, 0), "none": (0, 0, 0, 0)}
