@@ -10,10 +10,11 @@ text (menus, headers, footers, sidebars, adverts, forms, comments, ...).
 
 from __future__ import annotations
 
+import bisect
+import bisect
 import re
 from html.parser import HTMLParser
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -28,26 +29,41 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without article text.
-APART = frozenset("head nav header footer aside form script style noscript template button select textarea iframe "
+APART = frozenset("head nav footer aside form script style noscript template button select textarea iframe "
                   "object svg dialog menu".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|sidebar|menu|"
-    r"nav|navbar|navigation|breadcrumbs?|footer|header|comments?|disqus|share|social|related|popup|modal|widget)(?:$|[\s_-])", re.I)
+    r"nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|share|social|popup|modal|widget)(?:$|[\s_-])|"
+    r"(?:^|[\s_-])related(?:[\s_-]*(?:articles?|content|items|links|news|pages|posts?|stories)\b|$)", re.I)
+# A header is the page's, and apart, unless it stands in an article: then it holds the headline.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 FRAME = frozenset(("html", "body", "main", "article"))  # too large to leave out for a name
 # An element that opens closes these if still open, up to the nearest element that can hold both.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 HOLDS = frozenset("ul ol dl table article section div body".split())
+ROOT = -2**63
+
+
+def signature(text: str, place: int = ROOT) -> int:
+    """Hash of a text in a place; a place is the hash of a label in the place above."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), place + 2**63) - 2**63
 
 
 class PageBlocks(HTMLParser):
-    """Text blocks of a page as (path of labels, text)."""
+    """Text blocks of a page as (place, text), and the tree of places.
+
+    Siblings with the same tag and names are one place. Time and memory follow
+    the page's length, however deep it is nested and whatever stays open.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, apart
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, int, bool]] = []  # tag, place, apart
+        self.last: dict[str, list[int]] = {}         # positions in ``open`` of each tag
+        self.above: dict[int, tuple[int, str]] = {}  # place: the one above, and its own label
+        self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -61,15 +77,19 @@ class PageBlocks(HTMLParser):
             text = " ".join("".join(self.text).split())
             self.text = []
             if text:
-                self.blocks.append((tuple(label for tag, label, _ in self.open if tag not in INLINE), text))
+                self.blocks.append((self.open[-1][1] if self.open else ROOT, text))
+
+    def nearest(self, tags) -> int:
+        return max((self.last[t][-1] for t in tags if self.last.get(t)), default=-1)
+
+    def close_from(self, position: int) -> None:
+        while len(self.open) > position:
+            self.last[self.open.pop()[0]].pop()
 
     def close_open(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in tags:
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
-                return
+        position = self.nearest(tags)
+        if position > self.nearest(within):
+            self.close_from(position)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -83,129 +103,147 @@ class PageBlocks(HTMLParser):
             return
         named = dict(attrs)
         names = " ".join(filter(None, (named.get("class"), named.get("id"))))
-        apart = (bool(self.open) and self.open[-1][2] or tag in APART or "hidden" in named
-                 or named.get("role") in APART_ROLES or tag not in FRAME and bool(names and APART_NAMES.search(names)))
-        self.open.append((tag, f"{tag}.{names}" if names else tag, apart))
+        _, place, apart = self.open[-1] if self.open else ("", ROOT, False)
+        apart = apart or tag in APART or "hidden" in named or named.get("role") in APART_ROLES
+        if not apart and tag not in FRAME:
+            header = tag == "header" or HEADER_NAMES.search(names)
+            apart = bool(APART_NAMES.search(names) or header and not self.last.get("article"))
+        if tag not in INLINE:
+            label = f"{tag}.{names}" if names else tag
+            above, place = place, signature(label, place)
+            self.above.setdefault(place, (above, label))
+        self.last.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, place, apart))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        if self.last.get(tag):
+            self.close_from(self.last[tag][-1])
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
 
 
-class Node:
-    """A template node: siblings of one label are folded into one, with their texts."""
-
-    def __init__(self):
-        self.pages = 1
-        self.texts: dict[str, int] = {}  # pages each text stands on
-        self.kids: dict[str, Node] = {}
-
-
-def tree(blocks: list[tuple[tuple[str, ...], str]]) -> Node:
-    root = Node()
-    for path, text in blocks:
-        node = root
-        for label in path:
-            node = node.kids.setdefault(label, Node())
-        node.texts[text] = 1
-    return root
-
-
-def matching(a: Node, b: Node) -> tuple[int, list[tuple[str, str]]]:
-    """Simple tree matching: (size of the largest match that keeps order, pairs of children)."""
-    left, right = list(a.kids.items()), list(b.kids.items())
-    best = np.zeros((len(left) + 1, len(right) + 1), int)
-    for i, (name, x) in enumerate(left, 1):
-        for j, (other, y) in enumerate(right, 1):
-            size = matching(x, y)[0] if name == other else 0
-            best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + size)
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i][0], right[j][0]))
-    return int(best[-1, -1]) + 1, pairs
-
-
-def merge(a: Node, b: Node) -> None:
-    """Add the page tree ``b`` to the template ``a`` along their best match."""
-    a.pages += b.pages
-    for text, n in b.texts.items():
-        a.texts[text] = a.texts.get(text, 0) + n
-    matched = {other for _, other in matching(a, b)[1]}
-    for label, kid in b.kids.items():
-        if label in matched:
-            merge(a.kids[label], kid)
-        else:
-            a.kids.setdefault(label, kid)
-
-
-def signature(path: tuple[str, ...], text: str) -> int:
-    return xxhash.xxh64_intdigest("\x00".join((*path, text)).encode("utf-8", "surrogatepass")) - 2**63
+class Tree:
+    """Places with text, and those above them, of one page or of several aligned ones."""
+
+    def __init__(self, page: PageBlocks):
+        self.pages: dict[int, int] = {ROOT: 1}              # pages that have a place; those above come first
+        self.texts: dict[int, dict[str, int]] = {ROOT: {}}  # pages that have a text in a place
+        self.kids: dict[int, list[int]] = {ROOT: []}        # places below, in order
+        for place, text in page.blocks:
+            new = []
+            while place not in self.pages:
+                new.append(place)
+                place = page.above[place][0]
+            for below in reversed(new):
+                self.add(place, below, {})
+                place = below
+            self.texts[place][text] = 1
+
+    def add(self, above: int, place: int, texts: dict[str, int]) -> None:
+        self.pages[place], self.texts[place], self.kids[place] = 1, texts, []
+        self.kids[above].append(place)
+
+    def align(self, other: Tree) -> None:
+        """Add a page's tree along the largest match that keeps the order of siblings (simple tree matching)."""
+        size, matched = {}, {}
+        for place in reversed(other.pages):  # those below come first
+            if place in self.pages:
+                at = {kid: k for k, kid in enumerate(self.kids[place])}
+                both = [(at[kid], size[kid], kid) for kid in other.kids[place] if kid in at]
+                size[place], matched[place] = heaviest_in_order(both)
+                size[place] += 1
+        todo = [ROOT]
+        while todo:
+            place = todo.pop()
+            self.pages[place] += 1
+            for text in other.texts[place]:
+                self.texts[place][text] = self.texts[place].get(text, 0) + 1
+            todo += matched[place]
+            new = [(place, kid) for kid in other.kids[place] if kid not in self.pages]
+            while new:
+                above, kid = new.pop()
+                self.add(above, kid, dict(other.texts[kid]))
+                new += [(kid, below) for below in other.kids[kid]]
+
+
+def heaviest_in_order(items: list[tuple[int, int, int]]) -> tuple[int, list[int]]:
+    """(weight, keys) of the heaviest part of ``items`` (position, weight, key) whose positions increase."""
+    ends, chains = [-1], [(0, None, None)]  # by position and weight: (weight, key, chain before)
+    for position, weight, key in items:
+        k = bisect.bisect_left(ends, position)
+        chain = (chains[k - 1][0] + weight, key, chains[k - 1])
+        after = k
+        while after < len(ends) and chains[after][0] <= chain[0]:
+            after += 1
+        if k == len(ends) or ends[k] != position or after > k:
+            ends[k:after], chains[k:after] = [position], [chain]
+    total, keys, chain = chains[-1][0], [], chains[-1]
+    while chain[1] is not None:
+        keys.append(chain[1])
+        chain = chain[2]
+    return total, keys
 
 
 def sketch(html: str) -> tuple[int, int, list[int], list[int]]:
-    """(type, content, paths, blocks) of a page, as hashes.
+    """(type, content, places, blocks) of a page, as hashes.
 
     Pages of one type have the same named containers, numbers in names aside.
-    Each path with text is listed once with itself and once with each block.
+    Each place with text is listed once with itself and once with each block.
     """
-    blocks = list(dict.fromkeys(PageBlocks(html).blocks))
-    names = {re.sub(r"\d+", "#", label) for path, _ in blocks for label in path[:-1] if "." in label or label in FRAME}
-    content = signature((), "\x00".join(text for _, text in blocks))
-    places = {path: signature(path, "") for path, _ in blocks}
-    return (signature(tuple(sorted(names)), ""), content, [*places.values(), *(places[path] for path, _ in blocks)],
-            [*places.values(), *(signature(path, text) for path, text in blocks)])
-
-
-def outer_paths(pages: list[str]) -> list[int]:
-    """Hashes of the paths outside the element that holds the varying text of these pages.
+    page = PageBlocks(html)
+    blocks = list(dict.fromkeys(page.blocks))
+    names, seen = set(), set()
+    for place, _ in blocks:
+        place = page.above[place][0] if place != ROOT else ROOT
+        while place != ROOT and place not in seen:
+            seen.add(place)
+            place, label = page.above[place]
+            if "." in label or label in FRAME:
+                names.add(re.sub(r"\d+", "#", label))
+    places = list(dict.fromkeys(place for place, _ in blocks))
+    return (signature("\x00".join(sorted(names))), signature("\x00".join(text for _, text in blocks)),
+            [*places, *(place for place, _ in blocks)], [*places, *(signature(text, place) for place, text in blocks)])
+
+
+def outer_places(pages: list[str]) -> list[int]:
+    """Places outside the element that holds the varying text of these pages.
 
     Constant text inside it stays: a paragraph that many articles share is still
     article text. Under three different pages, or if nothing varies, there is no
-    telling: no paths.
+    telling: no places.
     """
-    trees = [tree(PageBlocks(html).blocks) for html in dict.fromkeys(pages)]
+    trees = [Tree(PageBlocks(html)) for html in dict.fromkeys(pages)]
     if len(trees) < LEAST_PAGES:
         return []
     root = trees[0]
     for other in trees[1:]:
-        merge(root, other)
-
-    def varying(node: Node) -> int:
-        return (sum(len(t) for t, n in node.texts.items() if n < node.pages)
-                + sum(varying(kid) for kid in node.kids.values()))
-
-    total, found, todo = varying(root), [], [((), root)]
-    if not total:
+        root.align(other)
+    varying = {}
+    for place in reversed(root.pages):
+        varying[place] = (sum(len(t) for t, n in root.texts[place].items() if n < root.pages[place])
+                          + sum(varying[kid] for kid in root.kids[place]))
+    found, todo, half = [], [ROOT], varying[ROOT] / 2
+    if not half:
         return []
     while todo:
-        path, node = todo.pop()
+        place = todo.pop()
         # The smallest element with most of the varying text is the article's.
-        if varying(node) > total / 2 and all(varying(k) <= total / 2 for k in node.kids.values()):
+        if varying[place] > half and all(varying[kid] <= half for kid in root.kids[place]):
             continue
-        if node.texts:
-            found.append(signature(path, ""))
-        todo += [((*path, label), kid) for label, kid in node.kids.items()]
+        if root.texts[place]:
+            found.append(place)
+        todo += root.kids[place]
     return sorted(found)
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The blocks of a page that are not template, in page order, one a line."""
     blocks = PageBlocks(html).blocks if html else []
-    return "\n".join(text for path, text in blocks if not template or signature(path, text) not in template)
+    return "\n".join(text for place, text in blocks if not template or signature(text, place) not in template)
 
 
 def host_templates(rows: DataFrame) -> DataFrame:
@@ -224,11 +262,12 @@ def host_templates(rows: DataFrame) -> DataFrame:
                     .dropDuplicates(["host", "type", "content"]), "page-blocks")
     pages = pages.withColumn("type", F.explode(F.array(F.lit(0).cast("long"), "type")))  # 0: all of the host
     order = Window.partitionBy("host", "type").orderBy(F.xxhash64("content"), "content", "id")
-    chosen = (pages.select("host", "type", "content", "id").withColumn("k", F.row_number().over(order))
-              .where(F.col("k") <= PAGES_ALIGNED).select("host", "type", "id"))
+    # Written, so that Spark knows their size: pages are not shuffled to meet a small table.
+    chosen = written(pages.select("host", "type", "content", "id").withColumn("k", F.row_number().over(order))
+                     .where(F.col("k") <= PAGES_ALIGNED).select("host", "type", "id"), "aligned-pages")
 
     def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"path": outer_paths(list(frame["html"]))}).assign(host=key[0], type=key[1])
+        return pd.DataFrame({"path": outer_places(list(frame["html"]))}).assign(host=key[0], type=key[1])
 
     outer = (rows.select("host", "id", "html").join(chosen, ["host", "id"]).select("host", "type", "html")
              .groupBy("host", "type").applyInPandas(learn, "path long, host string, type long"))
@@ -250,7 +289,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     host = F.lower(F.regexp_extract(F.col(url_col), "://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.coalesce(host, F.lit("")).alias("host"))
-    templates = host_templates(rows.select("id", "html", "host"))
+    templates = written(host_templates(rows.select("id", "html", "host")), "templates")
 
     @F.pandas_udf("string")
     def text_of(html: pd.Series, template: pd.Series) -> pd.Series:

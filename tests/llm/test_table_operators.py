@@ -97,6 +97,58 @@ def test_main_text_leaves_out_what_is_not_article(spark):
     assert [html_content.main_text(x) for x in (None, "", "plain\n text", "<p>a<![x]]>b", "<")] == ["", "", "plain text", "ab", "<"]
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<header>Site</header><article><header><h1>Title</h1></header><p>a</article>", "Title\na"),
+    ('<div class="page-header">Site</div><article><div class="article-header">Title</div>a</article>', "Title\na"),
+    ('<article>a<section class="related work">b</section><div class="related">c</div><div class="related-posts">d</div></article>',
+     "a\nb"),
+    ("<div>" * 10_000 + "deep" + "</div>" * 10_000, "deep"),
+    ("<b>x<p>" * 20_000, "\n".join("x" * 20_000)),
+])
+def test_headlines_stay_and_depth_does_not_matter(html, text):
+    """Made-up pages."""
+    assert html_content.main_text(html) == text
+    assert len(html_content.outer_places([html, html + "<p>1", html + "<p>22", html + "<p>333"])) <= 20_001
+
+
+def test_heaviest_match_in_order():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        positions = draw.permutation(7)[:draw.integers(0, 8)].tolist()
+        items = [(p, int(draw.integers(1, 9)), k) for k, p in enumerate(positions)]
+        subsets = [[items[i] for i in range(len(items)) if mask >> i & 1] for mask in range(2 ** len(items))]
+        want = max(sum(w for _, w, _ in part) for part in subsets if [p for p, *_ in part] == sorted(p for p, *_ in part))
+        total, keys = html_content.heaviest_in_order(items)
+        assert total == want == sum(w for _, w, k in items if k in keys)
+        assert [positions[k] for k in sorted(keys)] == sorted(positions[k] for k in keys)
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<header>Site</header><article><header><h1>Title</h1></header><p>a</article>", "Title\na"),
+    ('<div class="page-header">Site</div><article><div class="article-header">Title</div>a</article>', "Title\na"),
+    ('<article>a<section class="related work">b</section><div class="related">c</div><div class="related-posts">d</div></article>',
+     "a\nb"),
+    ("<div>" * 10_000 + "deep" + "</div>" * 10_000, "deep"),
+    ("<b>x<p>" * 20_000, "\n".join("x" * 20_000)),
+])
+def test_headlines_stay_and_depth_does_not_matter(html, text):
+    """Made-up pages."""
+    assert html_content.main_text(html) == text
+    assert len(html_content.outer_places([html, html + "<p>1", html + "<p>22", html + "<p>333"])) <= 20_001
+
+
+def test_heaviest_match_in_order():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        positions = draw.permutation(7)[:draw.integers(0, 8)].tolist()
+        items = [(p, int(draw.integers(1, 9)), k) for k, p in enumerate(positions)]
+        subsets = [[items[i] for i in range(len(items)) if mask >> i & 1] for mask in range(2 ** len(items))]
+        want = max(sum(w for _, w, _ in part) for part in subsets if [p for p, *_ in part] == sorted(p for p, *_ in part))
+        total, keys = html_content.heaviest_in_order(items)
+        assert total == want == sum(w for _, w, k in items if k in keys)
+        assert [positions[k] for k in sorted(keys)] == sorted(positions[k] for k in keys)
+
+
 def test_constant_blocks_of_a_host_are_template(spark):
     def page(k):
         return (f"<body><div class=top><p>Join our club today</p></div><div class=text><h2>Title {k}</h2>"
