@@ -131,18 +131,23 @@ def with_greatest_earlier(rows: DataFrame, event_time: str, arrival: str) -> Dat
             .drop("_minute", "_at", "_event", "_within", "_before"))
 
 
+def rated_with_watermark(deliveries: DataFrame, length: str = WINDOW_30S) -> DataFrame:
+    """Rated records of all deliveries with their window, and the ``watermark`` that a stream had reached before each."""
+    msgs = deliveries.select("publish_time", "received_at", "value")
+    kept = cleaning.clean_lenient(records.explode_message_records(msgs, value="value", record="record"),
+                                  value="record", keep=["publish_time", "received_at"])
+    timed = with_greatest_earlier(kept.select("publish_time", "received_at", "category", "rating"),
+                                  "publish_time", "received_at")
+    return aggregates.assign_window(timed.where("rating is not null"), "publish_time", length)
+
+
 def watermark_delay_cost(spark: SparkSession, tables_dir: str,
                          delays: tuple[int, ...] = WATERMARK_DELAYS_S) -> DataFrame:
     """For each watermark delay in seconds, the ratings a 30-second windowed mean would drop as late.
 
     ``means_hit`` counts the (window, category) means that lose a rating.
     """
-    msgs = feed_messages(spark, tables_dir).select("publish_time", "received_at", "value")
-    kept = cleaning.clean_lenient(records.explode_message_records(msgs, value="value", record="record"),
-                                  value="record", keep=["publish_time", "received_at"])
-    timed = with_greatest_earlier(kept.select("publish_time", "received_at", "category", "rating"),
-                                  "publish_time", "received_at")
-    rated = aggregates.assign_window(timed.where("rating is not null"), "publish_time", WINDOW_30S)
+    rated = rated_with_watermark(feed_messages(spark, tables_dir))
     behind = F.col("watermark") - F.unix_micros("window_end")
     means = rated.groupBy("window_end", "category").agg(
         F.count("*").alias("rated"), *[F.count_if(behind >= d * 1_000_000).alias(f"late_{d}") for d in delays])
