@@ -10,9 +10,10 @@ rule take part.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
+from functools import cache
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from storefeed.llm.shared import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 VERDICTS = ("allow", "block")
-RULE_TOKENS = 4  # in a rule at most; tokens that always occur together count as one
+ALLOW, BLOCK = -1, -2  # the verdicts as items of a basket; tokens have numbers from 0
 Rule = tuple[frozenset[int], str, float]  # numbers of its tokens, verdict, confidence
 
 
@@ -74,56 +75,42 @@ def number_tokens(sets: DataFrame, least: float) -> dict[str, int]:
     return {token: number for number, tokens in enumerate(groups.values()) for token in tokens}
 
 
-def grow_patterns(paths: DataFrame, least: float) -> dict[frozenset[int], tuple[int, int]]:
-    """{pattern: (rows, blocked rows)} of all patterns of up to RULE_TOKENS numbers in at least ``least`` rows.
-
-    FP-growth, with the trees as tables: a row is a path above a pattern, with
-    the rows that share it. Patterns grow by one number of the path at a time.
-    """
-    sums = F.sum("n").alias("n"), F.sum("blocked").alias("blocked")
-    base, found = paths.withColumn("pattern", F.array().cast("array<int>")), {}
-    for _ in range(RULE_TOKENS):
-        grown = base.select("pattern", "path", "n", "blocked", F.posexplode("path").alias("at", "number")).select(
-            F.array_append("pattern", F.col("number")).alias("pattern"), F.slice("path", F.lit(1), F.col("at")).alias("path"),
-            "n", "blocked")
-        grown = written(grown.groupBy("pattern", "path").agg(*sums), "patterns")
-        common = grown.groupBy("pattern").agg(*sums).where(F.col("n") >= least).collect()
-        if not common:
-            break
-        found |= {frozenset(r["pattern"]): (r["n"], r["blocked"]) for r in common}
-        kept = paths.sparkSession.createDataFrame([(r["pattern"],) for r in common], "pattern array<int>")
-        base = grown.join(F.broadcast(kept), "pattern", "left_semi")
-    return found
-
-
 def mine_rules(labelled: DataFrame, min_support: float = 0.002,
                min_confidence: float = 0.8) -> tuple[dict[str, int], list[Rule]]:
     """(numbers of tokens, rules) mined from rows of ``tokens`` and ``verdict``.
 
-    A rule is dropped if fewer of its tokens say the same with no less
-    confidence. No labelled rows: no rules.
+    Each row is a basket of its tokens' numbers and its verdict; Spark's FP-growth
+    finds the combinations, of any length, that imply a verdict. A rule is dropped
+    if fewer of its tokens say the same with no less confidence. No labelled
+    rows: no rules.
     """
-    sets = (labelled.where(F.col("verdict").isin(*VERDICTS)).groupBy(F.array_sort("tokens").alias("tokens"))
-            .agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked")))
-    sets = written(sets, "url-tokens")
-    rows = sets.agg(F.sum("n")).first()[0]
+    labelled = written(labelled.where(F.col("verdict").isin(*VERDICTS)).select(F.array_sort("tokens").alias("tokens"), "verdict"),
+                       "url-tokens")
+    rows = labelled.count()
     if not rows:
         return {}, []
-    numbers = number_tokens(sets, min_support * rows)
+    numbers = number_tokens(labelled.groupBy("tokens").agg(F.count("*").alias("n")), min_support * rows)
 
     @F.pandas_udf("array<int>")
-    def path(tokens: pd.Series) -> pd.Series:
+    def known(tokens: pd.Series) -> pd.Series:
         return pd.Series([sorted({numbers[t] for t in own if t in numbers}) for own in tokens], dtype=object)
 
-    patterns = grow_patterns(sets.select(path("tokens").alias("path"), "n", "blocked"), min_support * rows)
-    sure = {}
-    for pattern, (n, blocked) in patterns.items():
-        for verdict, agree in (("block", blocked), ("allow", n - blocked)):
-            if agree >= min_support * rows and agree >= min_confidence * n:
-                sure[pattern, verdict] = agree / n
-    return numbers, [(pattern, verdict, confidence) for (pattern, verdict), confidence in sure.items() if not any(
-        sure.get((frozenset(part), verdict), 0) >= confidence
-        for size in range(1, len(pattern)) for part in combinations(pattern, size))]
+    verdict = F.when(F.col("verdict") == "block", BLOCK).otherwise(ALLOW)
+    baskets = written(labelled.select(F.array_append(known("tokens"), verdict).alias("items")), "url-baskets")
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.col("consequent")[0] < 0).select("antecedent", F.col("consequent")[0], "confidence")
+    sure = {(frozenset(tokens), VERDICTS[-1 - item]): confidence for tokens, item, confidence in found.collect()}
+
+    @cache
+    def surest(tokens: frozenset[int], verdict: str) -> float:
+        """The highest confidence of a rule with these tokens or some of them."""
+        return max(sure.get((tokens, verdict), 0.0), surest_part(tokens, verdict))
+
+    def surest_part(tokens: frozenset[int], verdict: str) -> float:
+        return max((surest(tokens - {t}, verdict) for t in tokens), default=0.0)
+
+    return numbers, [(tokens, verdict, confidence) for (tokens, verdict), confidence in sure.items()
+                     if surest_part(tokens, verdict) < confidence]
 
 
 def mined_verdict(tokens: Column, numbers: dict[str, int], rules: list[Rule], default: str) -> Column:

@@ -88,6 +88,30 @@ def test_rules_are_mined_for_every_common_token(spark):
     assert got == verdicts
 
 
+def test_mined_rules_equal_brute_force(spark):
+    """Made-up baskets; blocked when all of a to e are there, and now and then by chance."""
+    from itertools import chain, combinations
+
+    draw = np.random.default_rng(9)
+    rows = []
+    for k in range(1_500):
+        own = [t for t in "abcdefg" if draw.random() < 0.8]
+        rows.append((own, "block" if set("abcde") <= set(own) or draw.random() < 0.02 else "allow"))
+    table = spark.createDataFrame(rows + [(["a"], None)], "tokens array<string>, verdict string")
+    numbers, rules = url_rules.mine_rules(table, min_support=0.01, min_confidence=0.9)
+    names = {number: token for token, number in numbers.items()}
+    sure = {}
+    for own in map(frozenset, chain.from_iterable(combinations("abcdefg", size) for size in range(1, 8))):
+        told = [verdict for tokens, verdict in rows if own <= set(tokens)]
+        for verdict in ("allow", "block"):
+            if (agree := told.count(verdict)) >= 0.01 * len(rows) and agree >= 0.9 * len(told):
+                sure[own, verdict] = agree / len(told)
+    want = {(*key, round(c, 9)) for key, c in sure.items()
+            if not any(part < key[0] and verdict == key[1] and other >= c for (part, verdict), other in sure.items())}
+    assert {(frozenset(names[t] for t in tokens), verdict, round(c, 9)) for tokens, verdict, c in rules} == want
+    assert (frozenset("abcde"), "block", 1.0) in want
+
+
 def test_main_text_leaves_out_what_is_not_article(spark):
     html = """<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body class="has-sidebar"><header>h</header>
       <nav><ul><li>menu</ul></nav><div id="cookie-notice">ok?</div><article><h1>Big &amp; small</h1><p>One <b>two<br>three
