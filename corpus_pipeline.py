@@ -19,8 +19,8 @@ from storefeed.llm.shared import shared_folder, written
 
 def _those(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents whose id is (``left_semi``) or isn't (``left_anti``) among ``ids``; null matches null."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+    same = F.col("those.doc_id").eqNullSafe(F.col("docs.doc_id"))
+    return documents.alias("docs").join(ids.alias("those"), same, how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
