@@ -5,9 +5,12 @@ its q-grams with the original (the q-gram lemma), and all of them lie close to
 one diagonal (position in the document minus position in the passage). So each
 document's q-grams are looked up among the benchmark's and counted in
 overlapping bands of diagonals; a band that reaches the count is verified by
-banded alignment. Short passages must occur word for word, between word borders.
+banded alignment. Passages too short for an edit must occur word for word, between
+word borders.
 
-Text is compared in lower case with single spaces.
+Text is compared in lower case with single spaces. Long texts are searched in
+overlapping parts, so that memory doesn't grow with a text's length, however often
+it repeats itself.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from storefeed.llm.shared import shared_folder
 
 Q = 10
 EDITS = 0.07            # edits allowed per character of a passage
-LEAST_CHARS = 40        # shorter passages must occur without edits
 BENCHMARK_CHARS = 4 << 20  # characters of the benchmark looked up in one pass over the documents
 TABLE_BITS = 22
-CHARS_AT_ONCE = 1 << 18
+CHARS_AT_ONCE = 1 << 18    # of a text; parts overlap by more than a passage
+PAIRS_AT_ONCE = 1 << 20    # equal q-grams counted at once
 TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
@@ -66,13 +69,14 @@ class Benchmark:
         whole = [(item, plain(text)) for item, text in items]
         self.short = defaultdict(list)  # by their first word or sign
         for item, text in whole:
-            if len(text) < LEAST_CHARS and (first := TOKEN.search(text)):
+            if budget(len(text)) < 1 and (first := TOKEN.search(text)):
                 self.short[first[0]].append((item, text))
-        texts = [(item, characters(text)) for item, text in whole if len(text) >= LEAST_CHARS]
+        texts = [(item, characters(text)) for item, text in whole if budget(len(text)) >= 1]
         self.items, self.texts = [i for i, _ in texts], [t for _, t in texts]
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = budget(sizes)
         self.least = sizes - Q + 1 - self.edits * Q
+        self.overlap = int((sizes + self.edits).max(initial=0)) + 1
         hashes = [gram_hashes(t) for t in self.texts]
         all_ = np.concatenate([np.zeros(0, np.uint32), *hashes])
         order = np.argsort(all_, kind="stable")
@@ -82,32 +86,36 @@ class Benchmark:
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.hashes >> np.uint32(32 - TABLE_BITS)] = True
 
-    def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, diagonal) of every q-gram that the text shares with one."""
-        found = [(np.zeros(0, int), np.zeros(0, int))]
-        for start in range(0, len(text), CHARS_AT_ONCE):
-            grams = gram_hashes(text[start:start + CHARS_AT_ONCE + Q - 1])
-            hits = np.flatnonzero(self.known[grams >> np.uint32(32 - TABLE_BITS)])
-            low = np.searchsorted(self.hashes, grams[hits], "left")
-            count = np.searchsorted(self.hashes, grams[hits], "right") - low
-            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found.append((self.item[entry], np.repeat(hits + start, count) - self.at[entry]))
-        return tuple(np.concatenate(c) for c in zip(*found))
+    def shared(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(passage, diagonal) of every q-gram that the text shares with one, in bounded groups."""
+        grams = gram_hashes(text)
+        hits = np.flatnonzero(self.known[grams >> np.uint32(32 - TABLE_BITS)])
+        low = np.searchsorted(self.hashes, grams[hits], "left")
+        count = np.searchsorted(self.hashes, grams[hits], "right") - low
+        before = np.cumsum(count) - count
+        cuts = np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(hits)), cuts):
+            many = count[part]
+            entry = np.repeat(low[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            yield self.item[entry], np.repeat(hits[part], many) - self.at[entry]
 
     def regions(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(passage, first diagonal, last diagonal) of bands with enough shared q-grams."""
-        passage, diagonal = self.shared(text)
-        if not len(passage):
-            return
-        step = self.edits[passage] + 1  # k edits move an alignment by at most k diagonals
-        band = (diagonal + len(text)) // step
-        # Each band is two steps wide and overlaps the next, so one holds the whole alignment.
-        keys = passage * (1 << 40) + band
-        keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        passage, band = keys >> 40, keys & ((1 << 40) - 1)
-        for k in np.flatnonzero(counts >= self.least[passage]):
-            step, first = self.edits[passage[k]] + 1, int(band[k])
-            yield int(passage[k]), int(first * step - len(text)), int((first + 2) * step - 1 - len(text))
+        """(passage, first diagonal, last diagonal) of neighbouring bands with enough shared q-grams."""
+        keys, counts = [np.zeros(0, int)], [np.zeros(0, int)]
+        origin = 2 * self.overlap  # keeps bands above 0, as diagonals may start before the text
+        for passage, diagonal in self.shared(text):
+            # k edits move an alignment by at most k diagonals.
+            key, count = np.unique(passage * (1 << 40) + (diagonal + origin) // (self.edits[passage] + 1), return_counts=True)
+            # Each band is two steps wide and overlaps the next, so one holds the whole alignment.
+            keys += [key, key - 1]
+            counts += [count, count]
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate(counts), len(keys))
+        keys = keys[total >= self.least[keys >> 40]]
+        for run in np.split(keys, np.flatnonzero(np.diff(keys) > 1) + 1) if len(keys) else ():
+            passage, first, last = int(run[0] >> 40), int(run[0] & ((1 << 40) - 1)), int(run[-1] & ((1 << 40) - 1))
+            step = int(self.edits[passage]) + 1
+            yield passage, first * step - origin, (last + 2) * step - 1 - origin
 
     def short_matches(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item, 0, start, end) of the first place of each short passage that cuts no word."""
@@ -122,11 +130,15 @@ class Benchmark:
     def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item, edits, start, end) of the best place of each passage within its budget."""
         text = plain(text)
-        chars, best = characters(text), {}
-        for passage, first, last in self.regions(chars):
-            found = align(self.texts[passage], chars, first, last)
-            if found and found[0] <= self.edits[passage] and (passage not in best or found < best[passage]):
-                best[passage] = found
+        whole, best = characters(text), {}
+        step = max(CHARS_AT_ONCE, self.overlap)
+        for offset in range(0, max(1, len(whole) - self.overlap), step):
+            part = whole[offset:offset + step + self.overlap]
+            for passage, first, last in self.regions(part):
+                found = align(self.texts[passage], part, first, last)
+                if found and found[0] <= self.edits[passage]:
+                    found = found[0], found[1] + offset, found[2] + offset
+                    best[passage] = min(found, best.get(passage, found))
         return [*((self.items[p], *found) for p, found in sorted(best.items())), *self.short_matches(text)]
 
 
