@@ -6,8 +6,11 @@ upper bound of their inner product:
 
     q.x <= sum over segments of n * (mean_q * mean_x + dev_q * dev_x)
 
-The bounds are taken with few, then more segments; only candidates that could
-still enter a query's best k get the exact product.
+A rotation, which changes no inner product, first brings most of the vectors'
+spread into few leading components, where segments are short. The bounds are taken
+with few, then more segments. A query's most promising candidates get their exact
+products first; of the others, only those whose bound reaches the kth best of these
+get theirs.
 
 Queries and candidates are dealt into a grid of bounded blocks, one task a
 cell, so neither side has to fit anywhere as a whole.
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 LEVELS = (1, 4, 16)          # segments per level
 CANDIDATES_PER_CELL = 8_192
 QUERIES_PER_CELL = 2_048
-BLOCK = 512                  # candidates taken at once
+BLOCK = 256                  # queries taken at once
+DENSE = 0.1                  # from this share of remaining pairs on, products are cheaper as one matrix
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: float = 256.0) -> DataFrame:
@@ -45,8 +49,11 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _statistics(rows: np.ndarray, segments: int) -> np.ndarray:
-    """Means and deviations per segment, weighted so that a dot product gives the bound."""
-    edges = np.unique(np.linspace(0, rows.shape[1], min(segments, rows.shape[1]) + 1).astype(int))
+    """Means and deviations per segment, weighted so that a dot product gives the bound.
+
+    Segments grow in length from the first component to the last.
+    """
+    edges = np.unique(np.geomspace(1, rows.shape[1] + 1, segments + 1).round().astype(int) - 1)
     size = np.diff(edges)
     mean = np.add.reduceat(rows, edges[:-1], axis=1) / size
     square = np.add.reduceat(rows * rows, edges[:-1], axis=1) / size
@@ -55,37 +62,50 @@ def _statistics(rows: np.ndarray, segments: int) -> np.ndarray:
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(scores, ids, filled) of each query's best k rows, ties to the smaller id."""
-    order = np.argsort(ids, kind="stable")
-    rows, ids = rows[order], ids[order]
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(query, row, score) of each query's best k rows, ties to the smaller id, and the number of exact products."""
     width = max(queries.shape[1], rows.shape[1])
     queries, rows = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, rows))
     reach = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * width
     exact = np.float64 if reach < 2**52 else np.int64  # doubles hold these sums exactly
     q, x = queries.astype(exact), rows.astype(exact)
-    levels = [(_statistics(queries.astype(float), n), _statistics(rows.astype(float), n)) for n in LEVELS]
-    lowest = -np.inf if exact is np.float64 else np.iinfo(np.int64).min
-    scores = np.full((len(q), k), lowest, exact)
-    found, filled = np.zeros((len(q), k), np.int64), np.zeros((len(q), k), bool)
-    for start in range(0, len(x), BLOCK):
-        part, alive = slice(start, start + BLOCK), np.arange(len(q))
+    real = rows.astype(float)
+    _, axes = np.linalg.eigh(real.T @ real)
+    axes = axes[:, ::-1]  # the widest spread first
+    levels = [(_statistics(queries @ axes, n), _statistics(real @ axes, n)) for n in LEVELS]
+    slack = 1 + 1e-9 * reach  # for rounding
+    found, products = [], 0
+    for start in range(0, len(q), BLOCK):
+        part = slice(start, start + BLOCK)
+        other = ids != query_ids[part, None]
+        least = np.full(len(other), -np.inf)
+        if len(x) > k + 1:
+            of_q, of_x = levels[-1]
+            means = of_x.shape[1] // 2
+            promising = np.where(other, of_q[part, :means] @ of_x[:, :means].T, -np.inf)
+            first = np.argpartition(-promising, k - 1, axis=1)[:, :k]
+            scores = np.einsum("qd,qkd->qk", q[part], x[first])
+            least = np.where(np.take_along_axis(other, first, 1).all(axis=1), scores.min(axis=1), -np.inf)
+            products += first.size
+        open_ = other
         for of_q, of_x in levels:
-            bound = (of_q[alive] @ of_x[part].T).max(axis=1)
-            slack = 1 + 1e-9 * reach
-            alive = alive[(bound + slack >= scores[alive, -1]) | ~filled[alive, -1]]
-        if not len(alive):
-            continue
-        product = q[alive] @ x[part].T
-        other = ids[part] != query_ids[alive, None]
-        product[~other] = lowest
-        both = np.hstack([scores[alive], product])
-        top = np.argsort(-both if exact is np.float64 else ~both, axis=1, kind="stable")[:, :k]
-        names = np.hstack([found[alive], np.broadcast_to(ids[part], product.shape)])
-        scores[alive] = np.take_along_axis(both, top, 1)
-        found[alive] = np.take_along_axis(names, top, 1)
-        filled[alive] = np.take_along_axis(np.hstack([filled[alive], other]), top, 1)
-    return scores, found, filled
+            open_ = open_ & (of_q[part] @ of_x.T + slack >= least[:, None])
+        if open_.mean() > DENSE:
+            products += open_.size
+            product = q[part] @ x.T
+            at, row = np.nonzero(open_ & (product >= least[:, None]))
+            score = product[at, row]
+        else:
+            at, row = np.nonzero(open_)
+            products += len(at)
+            score = np.concatenate([np.zeros(0, exact), *(
+                np.einsum("pd,pd->p", q[part][at[some:some + 65_536]], x[row[some:some + 65_536]])
+                for some in range(0, len(at), 65_536))])
+        order = np.lexsort((ids[row], -score, at))
+        at, row, score = at[order], row[order], score[order]
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        found.append((at[rank < k] + start, row[rank < k], score[rank < k]))
+    return *(np.concatenate(c) for c in zip(*found)), products
 
 
 def _deal(n: int) -> Column:
@@ -112,9 +132,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     def cell(own: pa.Table, rows: pa.Table) -> pa.Table:
         names = [own["id"].to_numpy(), rows["id"].to_numpy()]
         if len(own) and len(rows):
-            scores, ids, filled = best_in_block(_matrix(own["v"]), names[0], _matrix(rows["v"]), names[1], k)
-            at = np.nonzero(filled)
-            columns = names[0][at[0]], ids[at], scores[at].astype(np.int64)
+            at, row, score, _ = best_in_block(_matrix(own["v"]), names[0], _matrix(rows["v"]), names[1], k)
+            columns = names[0][at], names[1][row], score.astype(np.int64)
         else:
             columns = [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
