@@ -39,15 +39,18 @@ def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Colum
 
 
 def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str, dict] | None = None,
-         flatten: float = 0.7, keep: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
-    """Add ``probability`` to ``cells`` (the margins and ``tokens``).
+         flatten: float = 0.7, keep: float | None = None, tolerance: float = 1e-3) -> DataFrame:
+    """(the margins, ``probability``, ``gap``) of ``cells`` (the margins and ``tokens``).
 
     ``targets`` gives the wanted share of each value of a margin; values it does
-    not name share the rest by size. A margin without targets aims at its sizes
-    to the power ``flatten``, which lifts small groups. Kept tokens come to the
-    share ``keep`` of all. No probability exceeds 1: a cell at its limit stays
-    there, and others of its groups make up for it in later rounds. Where
-    targets can't be met together, the closest weights reached are used.
+    not name share the rest by size. A margin without targets thins out groups
+    above its average size only: one of x times the average aims at x to the power
+    ``flatten`` times the average. Kept tokens come to the share ``keep`` of all; by
+    default that is the largest share at which no group needs more tokens than it
+    has. No probability exceeds 1: a cell at its limit stays there, and others of
+    its groups make up for it in later rounds. Where targets can't be met together,
+    the closest weights reached are used; ``gap`` is the largest difference that
+    remains between a group's share and its target.
     """
     total = Window.partitionBy()
     size = F.sum("tokens").over(total)
@@ -65,12 +68,20 @@ def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str
             rest = max(0.0, 1 - sum(named.values()))
             state = state.withColumn("aim", F.coalesce("wanted", F.try_divide(F.lit(rest) * F.col("group"), free), F.lit(0.0)))
         else:
-            state = state.withColumn("aim", F.pow("group", F.lit(flatten)))
+            own = F.when(F.col("group") > 0, F.col("tokens") / F.col("group"))
+            average = size / F.greatest(F.sum(own).over(total), F.lit(1.0))
+            state = state.withColumn("average", average).withColumn("aim", F.when(
+                F.col("group") > F.col("average"), F.col("average") * F.pow(F.col("group") / F.col("average"), F.lit(flatten)))
+                .otherwise(F.col("group")))
         # Shares of the groups present add up to 1.
         each = F.sum(F.col("aim") * F.when(F.col("group") > 0, F.col("tokens") / F.col("group")).otherwise(0)).over(total)
-        state = state.withColumn(f"aim_{margin}", F.coalesce(F.try_divide("aim", each), F.lit(0.0)) * F.col("all"))
-    state = state.drop("group", "wanted", "aim")
-    last = None
+        state = (state.withColumn(f"aim_{margin}", F.coalesce(F.try_divide("aim", each), F.lit(0.0)) * F.col("all"))
+                 .withColumn(f"most_{margin}", F.when(F.col("group") > 0, F.try_divide("group", f"aim_{margin}"))))
+    if keep is None:
+        state = written(state, "aims")
+        keep = min(1.0, state.agg(F.min(F.least(*(f"most_{m}" for m in margins)))).first()[0] or 1.0)
+    state = state.drop("group", "wanted", "aim", "average", *(f"most_{m}" for m in margins))
+    last = worst = None
     for _ in range(MAX_STEPS):
         for _ in range(ROUNDS_PER_STEP):
             for margin in margins:
@@ -86,12 +97,12 @@ def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str
             break
         last = worst
     share = F.when(F.col("tokens") > 0, F.col("weight") * F.lit(keep) / F.col("tokens")).otherwise(F.lit(keep))
-    return state.select(*margins, F.least(share, F.lit(1.0)).alias("probability"))
+    return state.select(*margins, F.least(share, F.lit(1.0)).alias("probability"), F.lit(worst or 0.0).alias("gap"))
 
 
 def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           lang_col: str = "lang", **raking) -> DataFrame:
-    """(id_col, source, lang, topic, n_tokens, probability, sampled) for every document.
+    """(id_col, source, lang, topic, n_tokens, probability, gap, sampled) for every document.
 
     Tokens are words between white space. Null sources and languages are groups
     of their own; a null text has no tokens. The draw depends on id and
@@ -107,7 +118,7 @@ def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rates = rake(written(cells, "cells"), **raking)
     keys = [F.struct(F.coalesce(F.col(m), F.lit("")), F.col(m).isNull()) for m in MARGINS]
     joined = (rows.withColumn("key", F.array(*keys))
-              .join(rates.withColumn("key", F.array(*keys)).select("key", "probability"), "key"))
+              .join(rates.withColumn("key", F.array(*keys)).select("key", "probability", "gap"), "key"))
     draw = F.shiftrightunsigned(F.xxhash64("id", F.lit("mix")), 11) / F.lit(float(2**53))
-    return joined.select(F.col("id").alias(id_col), *MARGINS, "n_tokens", "probability",
+    return joined.select(F.col("id").alias(id_col), *MARGINS, "n_tokens", "probability", "gap",
                          (draw < F.col("probability")).alias("sampled"))

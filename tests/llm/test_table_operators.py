@@ -14,7 +14,7 @@ from storefeed.llm import html_content, mixing, queries, url_rules, vector_searc
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_CELL", 60)
     monkeypatch.setattr(vector_search, "QUERIES_PER_CELL", 10)
-    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    monkeypatch.setattr(vector_search, "BLOCK", 4)
     draw = np.random.default_rng(1)
     rows = [(k, draw.normal(0, 0.2 + (k % 7) / 5, 12).round(1).tolist()) for k in range(300)]
     rows += [(300 + k, rows[k][1]) for k in range(20)]  # ties
@@ -32,6 +32,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_k(vectors.limit(0), vectors).count() == 0
 
 
+def test_bounds_spare_most_products_of_clustered_vectors():
+    draw = np.random.default_rng(3)
+    centres = draw.normal(0, 200, (12, 64))
+    rows = np.floor(centres[draw.integers(0, 12, 4000)] + draw.normal(0, 20, (4000, 64))).astype(np.int64)
+    ids = draw.permutation(4000)
+    at, row, score, products = vector_search.best_in_block(rows[:300], ids[:300], rows, ids, 5)
+    exact = rows[:300] @ rows.T
+    for q in range(300):
+        best = sorted((-exact[q, r], ids[r]) for r in range(4000) if r != q)[:5]
+        assert [(-s, ids[r]) for s, r in zip(score[at == q], row[at == q])] == best
+    assert products < 0.5 * exact.size
+
+
 def test_top_k_equals_sql(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     with duckdb.connect() as db:
@@ -55,6 +68,27 @@ def test_raked_shares_meet_their_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_raking_equals_plain_loop(spark):
+    draw = np.random.default_rng(4)
+    cells = [(f"s{a}", f"l{b}", f"t{c}", int(draw.integers(1, 900)) * (9 if a == 0 else 1))
+             for a in range(5) for b in range(3) for c in range(2)]
+    got = mixing.rake(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), tolerance=1e-4)
+    got = {tuple(r)[:3]: r.probability for r in got.collect()}
+    tokens = np.array([c[3] for c in cells], float).reshape(5, 3, 2)
+    aims, keep = [], 1.0
+    for axis in range(3):
+        size = tokens.sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
+        aim = np.where(size > size.mean(), size.mean() * (size / size.mean()) ** 0.7, size)
+        aims.append(aim / aim.sum())
+        keep = min(keep, (size / tokens.sum() / aims[-1]).min())
+    kept = tokens * keep
+    for _ in range(400):
+        for axis, aim in enumerate(aims):
+            kept *= aim * keep * tokens.sum() / kept.sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
+        kept = np.minimum(kept, tokens)
+    assert [got[c[:3]] for c in cells] == pytest.approx((kept / tokens).ravel().tolist(), abs=0.01)
+
+
 RULES = [("allow", "com/"), ("block", "site.com/en/"), ("allow", "www.site.com/en/")]
 
 
@@ -147,58 +181,6 @@ def test_heaviest_match_in_order():
         assert [positions[k] for k in sorted(keys)] == sorted(positions[k] for k in keys)
 
 
-@pytest.mark.parametrize("html,text", [
-    ("<header>Site</header><article><header><h1>Title</h1></header><p>a</article>", "Title\na"),
-    ('<div class="page-header">Site</div><article><div class="article-header">Title</div>a</article>', "Title\na"),
-    ('<article>a<section class="related work">b</section><div class="related">c</div><div class="related-posts">d</div></article>',
-     "a\nb"),
-    ("<div>" * 10_000 + "deep" + "</div>" * 10_000, "deep"),
-    ("<b>x<p>" * 20_000, "\n".join("x" * 20_000)),
-])
-def test_headlines_stay_and_depth_does_not_matter(html, text):
-    """Made-up pages."""
-    assert html_content.main_text(html) == text
-    assert len(html_content.outer_places([html, html + "<p>1", html + "<p>22", html + "<p>333"])) <= 20_001
-
-
-def test_heaviest_match_in_order():
-    draw = np.random.default_rng(5)
-    for _ in range(300):
-        positions = draw.permutation(7)[:draw.integers(0, 8)].tolist()
-        items = [(p, int(draw.integers(1, 9)), k) for k, p in enumerate(positions)]
-        subsets = [[items[i] for i in range(len(items)) if mask >> i & 1] for mask in range(2 ** len(items))]
-        want = max(sum(w for _, w, _ in part) for part in subsets if [p for p, *_ in part] == sorted(p for p, *_ in part))
-        total, keys = html_content.heaviest_in_order(items)
-        assert total == want == sum(w for _, w, k in items if k in keys)
-        assert [positions[k] for k in sorted(keys)] == sorted(positions[k] for k in keys)
-
-
-@pytest.mark.parametrize("html,text", [
-    ("<header>Site</header><article><header><h1>Title</h1></header><p>a</article>", "Title\na"),
-    ('<div class="page-header">Site</div><article><div class="article-header">Title</div>a</article>', "Title\na"),
-    ('<article>a<section class="related work">b</section><div class="related">c</div><div class="related-posts">d</div></article>',
-     "a\nb"),
-    ("<div>" * 10_000 + "deep" + "</div>" * 10_000, "deep"),
-    ("<b>x<p>" * 20_000, "\n".join("x" * 20_000)),
-])
-def test_headlines_stay_and_depth_does_not_matter(html, text):
-    """Made-up pages."""
-    assert html_content.main_text(html) == text
-    assert len(html_content.outer_places([html, html + "<p>1", html + "<p>22", html + "<p>333"])) <= 20_001
-
-
-def test_heaviest_match_in_order():
-    draw = np.random.default_rng(5)
-    for _ in range(300):
-        positions = draw.permutation(7)[:draw.integers(0, 8)].tolist()
-        items = [(p, int(draw.integers(1, 9)), k) for k, p in enumerate(positions)]
-        subsets = [[items[i] for i in range(len(items)) if mask >> i & 1] for mask in range(2 ** len(items))]
-        want = max(sum(w for _, w, _ in part) for part in subsets if [p for p, *_ in part] == sorted(p for p, *_ in part))
-        total, keys = html_content.heaviest_in_order(items)
-        assert total == want == sum(w for _, w, k in items if k in keys)
-        assert [positions[k] for k in sorted(keys)] == sorted(positions[k] for k in keys)
-
-
 def test_constant_blocks_of_a_host_are_template(spark):
     def page(k):
         return (f"<body><div class=top><p>Join our club today</p></div><div class=text><h2>Title {k}</h2>"
