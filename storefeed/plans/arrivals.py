@@ -9,6 +9,8 @@ load at most once, across repeated notifications, re-uploads and restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,5 +103,6 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
             F.coalesce(F.col("appended"), F.lit(0)).cast("bigint").alias("rows_appended"),
         )
     )
-    put_loads(spark, processed_table, report, staging_dir, F.col("name"))
+    # One load for the whole run: names recorded here are never loaded again, so none has an earlier attempt to replace.
+    put_loads(spark, processed_table, report, staging_dir, F.lit(uuid.uuid4().hex))
     return spark.table(processed_table).join(new, "name", "left_semi")

@@ -32,12 +32,13 @@ def put_loads(spark: SparkSession, table: str, rows: DataFrame, owner: str, key:
 
     ``rows`` have the table's columns, and may have others. ``owner`` keeps
     loads of different jobs apart; a job's checkpoint or staging folder will do.
-    A load without rows changes nothing.
+    A load without rows changes nothing. Each load's rows are brought together
+    first, in as many tasks as their size needs, so that loads make few files.
     """
     kind = writes.file_format(spark, table)
     _read_nested(spark, table)
     name = F.sha2(F.concat_ws("\n", F.lit(owner), key.cast("string")), 256)
     columns = [F.col(f"`{c}`") for c in spark.table(table).columns]
-    (rows.select(*columns, name.alias(LOAD)).write.format(kind).mode("overwrite")
+    (rows.select(*columns, name.alias(LOAD)).hint("rebalance", LOAD).write.format(kind).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).save(catalog.table_location(spark, table)))
     spark.catalog.refreshTable(table)
