@@ -10,8 +10,6 @@ text (menus, headers, footers, sidebars, adverts, forms, comments, ...).
 
 from __future__ import annotations
 
-import bisect
-import bisect
 import bisect
 import re
 from html.parser import HTMLParser
