@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storefeed.plans import arrivals
 from storefeed.schemas import FILE_EVENT_SCHEMA
 from storefeed.tables import catalog
+from storefeed.tables.saved import saved
 
 
 def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame | Callable[[DataFrame], DataFrame], table: str,
@@ -119,9 +120,9 @@ def start_folder_load(spark: SparkSession, upload_dir: str, table: str, staging_
         paths = [r.path for r in batch.select("path").distinct().collect()]
         if not paths:
             return
-        lines = files.number_lines(spark.read.option("lineSep", "\n").text(paths)).select(
+        lines = saved(files.number_lines(spark.read.option("lineSep", "\n").text(paths)).select(
             files.relative_name(F.col("_path"), root).alias("source_file"), "line_no", "value"
-        )
+        ), "lines")
         names = lines.select(F.col("source_file").alias("name")).distinct()
         arrivals.load_arrived_files(spark, names, lines, table, staging_dir, processed_table, budget)
 
