@@ -5,9 +5,10 @@ than once. Per file, the greatest generation that any of them carries is the
 current version, and the file is live unless a deletion carries that generation.
 A versions table remembers this, so late notifications change nothing.
 
-The listing table is partitioned by file. A trigger reads the files it names and
-replaces just their partitions; those of deleted files are dropped. Doing so again
-after a crash gives the same table.
+The listing table is partitioned by groups of files, as a partition per file would
+be a folder per file, and writing those takes longer than all else. A trigger reads
+the files it names and rewrites their groups: the rows of other files as they are,
+those of deleted files left out. Doing so again after a crash gives the same table.
 """
 
 from __future__ import annotations
@@ -22,21 +23,22 @@ from storefeed.operators import cleaning
 from storefeed.plans.arrivals import FINALIZE, WATCHED_BUCKET
 from storefeed.schemas import APP_COLUMNS, APP_SCHEMA
 from storefeed.streaming.jobs import with_trigger
-from storefeed.tables import catalog
 from storefeed.tables.loads import put_loads
 from storefeed.tables.saved import saved
 from storefeed.tables.writes import session_setting
 
 DELETE = "OBJECT_DELETE"
 FILE = "source_file"
-NAMES_PER_STATEMENT = 500
+GROUP = "file_group"
+GROUPS = 512
 
 
 def create_synced_tables(spark: SparkSession, table: str) -> None:
     """The listing table, with ``<table>_rejects`` and ``<table>_versions`` beside it, where they don't exist yet."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in APP_SCHEMA)
     for name, fields in ((table, columns), (f"{table}_rejects", "line_no BIGINT, value STRING, reason STRING")):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}, {FILE} STRING) USING parquet PARTITIONED BY ({FILE})")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}, {FILE} STRING, {GROUP} INT) "
+                  f"USING parquet PARTITIONED BY ({GROUP})")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_versions (name STRING, generation BIGINT, deleted BOOLEAN) USING parquet")
 
 
@@ -46,17 +48,25 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("name").agg(latest.alias("_latest")).select("name", "_latest.*")
 
 
+def _grouped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(GROUP, F.pmod(F.xxhash64(FILE), F.lit(GROUPS)).cast("int"))
+
+
 def replace_files(spark: SparkSession, table: str, rows: DataFrame, files: DataFrame) -> None:
-    """Make ``rows`` all that ``table`` holds of ``files``; other files' partitions stay as they are."""
+    """Make ``rows`` all that ``table`` holds of ``files``; the rows of other files stay as they are."""
+    def groups(df: DataFrame) -> set[int]:  # at most GROUPS numbers
+        return {r[0] for r in df.select(GROUP).distinct().collect()}
+
+    touched = groups(_grouped(files))
+    others = spark.table(table).where(F.col(GROUP).isin(*touched)).join(files, FILE, "left_anti")
+    fresh = _grouped(rows).select(*spark.table(table).columns)
+    gone = touched - groups(others) - groups(fresh)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    empty = files.join(rows.select(FILE).distinct(), FILE, "left_anti")
-    held = spark.table(table).select(FILE).distinct()
-    # Only names of files that had rows and have none any more, a statement's worth at a time.
-    names = [r[0] for r in empty.join(held, FILE, "left_semi").toLocalIterator()]
-    for k in range(0, len(names), NAMES_PER_STATEMENT):
-        gone = ", ".join(f"PARTITION ({FILE} = {catalog._literal(n)})" for n in names[k:k + NAMES_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {gone}")
+        (fresh.unionByName(others).hint("rebalance", GROUP).select(*spark.table(table).columns)
+         .write.insertInto(table, overwrite=True))
+    # An overwrite leaves partitions that get no rows.
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({GROUP} = {g})" for g in sorted(gone)))
 
 
 def start_file_sync(spark: SparkSession, events: DataFrame, lines: DataFrame | Callable[[DataFrame], DataFrame],

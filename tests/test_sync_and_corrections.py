@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefeed.operators import aggregates
 from storefeed.plans import corrections, lines, messages
@@ -100,3 +101,22 @@ def test_published_lines_window_rows_and_windows(spark, scratch, data_dir):
     for r in messages.tumbling_window_assign(spark, folder).collect():
         start = r.event_time.replace(microsecond=0, second=r.event_time.second // 30 * 30)
         assert (r.window_start, r.window_end) == (start, start + dt.timedelta(seconds=30))
+
+
+def test_files_share_partitions(spark, db, monkeypatch):
+    monkeypatch.setattr(file_sync, "GROUPS", 2)
+    table = f"{db}.grouped"
+    file_sync.create_synced_tables(spark, table)
+    names = [f"f{k}.csv" for k in range(8)]
+
+    def put(found, named):
+        rows = spark.createDataFrame([(n, n) for n in found], "source_file string, app string")
+        rows = rows.select("source_file", *[F.col("app") if c == "app" else F.lit(None).cast(t).alias(c)
+                                            for c, t in spark.table(table).dtypes if c not in ("source_file", file_sync.GROUP)])
+        file_sync.replace_files(spark, table, rows, spark.createDataFrame([(n,) for n in named], "source_file string"))
+        return sorted(r.app for r in spark.table(table).collect())
+
+    assert put(names, names) == names
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 2
+    assert put(["f1.csv"], ["f0.csv", "f1.csv"]) == names[1:]
+    assert put([], names) == [] and spark.sql(f"SHOW PARTITIONS {table}").count() == 0
