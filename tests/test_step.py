@@ -335,3 +335,10 @@ def test_round_trip_loss(spark, scratch):
               step.round_trip_loss(lines_df(spark, files), os.path.join(scratch, "staged")).collect()}
     assert report == {"whole": (2, 0, 2, 0), "one": (2, 1, 1, 1), "two": (3, 2, 0, 3), "lines": (1, 0, 1, 0),
                       "refused": (0, 0, 0, 0), "blank": (0, 0, 0, 0), "none": (0, 0, 0, 0)}
+
+
+def test_staged_files_are_read_once(spark, scratch):
+    cleaned, _ = step.step_outcomes(lines_df(spark, {"a.csv": [HEADER_LINE, GOOD]}))
+    step.stage_cleaned_csv(cleaned, os.path.join(scratch, "staged"))
+    lines = step.read_staged_lines(spark, os.path.join(scratch, "staged"))
+    assert not any("/staged/" in path for path in lines.inputFiles()) and lines.count() == 2
