@@ -342,3 +342,14 @@ def test_staged_files_are_read_once(spark, scratch):
     step.stage_cleaned_csv(cleaned, os.path.join(scratch, "staged"))
     lines = step.read_staged_lines(spark, os.path.join(scratch, "staged"))
     assert not any("/staged/" in path for path in lines.inputFiles()) and lines.count() == 2
+
+
+def test_round_trip_stages_accepted_files_only(spark, scratch):
+    earlier = os.path.join(scratch, "staged", "source_file=a")
+    os.makedirs(earlier)
+    with open(os.path.join(earlier, "part-0.txt"), "w", encoding="utf-8") as handle:
+        handle.write(f"{HEADER_LINE}\n{ROW}\n")
+    files = {"a": [GOOD], "b": [HEADER_LINE, GOOD], "c": [GOOD]}
+    report = step.round_trip_loss(lines_df(spark, files), os.path.join(scratch, "staged")).collect()
+    assert {r.source_file: (r.kept, r.appended) for r in report} == {"a": (0, 0), "b": (1, 1), "c": (0, 0)}
+    assert sorted(n for n in os.listdir(os.path.join(scratch, "staged")) if "=" in n) == ["source_file=a", "source_file=b"]
