@@ -353,3 +353,13 @@ def test_round_trip_stages_accepted_files_only(spark, scratch):
     report = step.round_trip_loss(lines_df(spark, files), os.path.join(scratch, "staged")).collect()
     assert {r.source_file: (r.kept, r.appended) for r in report} == {"a": (0, 0), "b": (1, 1), "c": (0, 0)}
     assert sorted(n for n in os.listdir(os.path.join(scratch, "staged")) if "=" in n) == ["source_file=a", "source_file=b"]
+
+
+def test_arrived_files_that_are_refused_are_not_staged(spark, scratch):
+    table, staging = apps_table(spark, scratch), os.path.join(scratch, "staged")
+    lines = lines_df(spark, {"a.csv": [HEADER_LINE, GOOD], "headless.csv": [GOOD], "empty.csv": [HEADER_LINE]})
+    names = lines.select(F.col("source_file").alias("name"))
+    report = arrivals.load_arrived_files(spark, names, lines, table, staging, f"{table}_done")
+    assert {r.name: (r.outcome, r.rows_appended) for r in report.collect()} == {
+        "a.csv": ("loaded", 1), "headless.csv": ("clean_failed", 0), "empty.csv": ("loaded", 0)}
+    assert sorted(n for n in os.listdir(staging) if "=" in n) == ["source_file=a.csv", "source_file=empty.csv"]
