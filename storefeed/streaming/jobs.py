@@ -225,10 +225,10 @@ class ProgressLog(StreamingQueryListener):
             raise TimeoutError(f"the end of query {query.runId} was not reported within {wait_s} s; its log is incomplete")
 
 
-def trigger_report(spark: SparkSession, log: ProgressLog, query: StreamingQuery) -> DataFrame:
-    """Per trigger of a query that has ended: rows read, late records dropped and the watermark."""
-    return spark.createDataFrame(
-        log.triggers(query), "batch_id bigint, input_rows bigint, late_rows_dropped bigint, watermark string")
+def trigger_report(spark: SparkSession, log: ProgressLog, *runs: StreamingQuery) -> DataFrame:
+    """Per trigger of a query's runs, all ended: rows read, late records dropped and the watermark."""
+    return spark.createDataFrame([trigger for run in runs for trigger in log.triggers(run)],
+                                 "batch_id bigint, input_rows bigint, late_rows_dropped bigint, watermark string")
 
 
 def count_messages(spark: SparkSession, messages: DataFrame, checkpoint: str, timeout_s: float | None = None) -> int:
