@@ -82,7 +82,6 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
     new = saved(names.select("name").distinct().join(done, "name", "left_anti"), "names")
     file_lines = lines.join(new.withColumnRenamed("name", step.FILE), step.FILE, "left_semi")
     cleaned, verdict = step.step_outcomes(file_lines)
-    verdict = saved(verdict, "verdict")
     staged = saved(step.staged_records(cleaned), "staged")
     # A refused file has nothing to stage; the number of files written is what takes the time here.
     step.stage_records(staged, verdict.where("clean_ok"), staging_dir)

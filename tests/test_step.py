@@ -55,6 +55,30 @@ def test_quote_inside_a_field_is_literal(spark):
                    ("f", 5): (values[4], True), ("g", 1): ('5" only', False)}
 
 
+def test_states_are_followed_from_the_first_open_quote_only(spark, monkeypatch):
+    """Made-up lines; the quoted lines before a field is left open need no state."""
+    followed = []
+    spans = multiline._spans
+
+    def seen(quoted, *rest):
+        followed.extend((r.source_file, r.line_no) for r in quoted.collect())
+        return spans(quoted, *rest)
+
+    monkeypatch.setattr(multiline, "_spans", seen)
+    frame = lines_df(spark, {"f": ['"a",b', '"c",d', 'e,"open', 'closed",f', '"g",h'], "g": ['"a",b', '"c",d']})
+    got = {(r.source_file, r.first_line): r.record for r in multiline.assemble_records(frame).collect()}
+    assert sorted(followed) == [("f", 3), ("f", 4), ("f", 5)]
+    assert got == {("f", 1): '"a",b', ("f", 2): '"c",d', ("f", 3): 'e,"open\nclosed",f', ("f", 5): '"g",h',
+                   ("g", 1): '"a",b', ("g", 2): '"c",d'}
+
+
+def test_verdict_of_files_is_found_once(spark):
+    cleaned, verdict = step.step_outcomes(lines_df(spark, {"a": [HEADER_LINE, GOOD], "b": [GOOD]}))
+    assert {r.source_file: r.clean_ok for r in verdict.collect()} == {"a": True, "b": False}
+    assert set(verdict.inputFiles()) <= set(cleaned.inputFiles())
+    assert "verdict-" in verdict.inputFiles()[0]
+
+
 def test_unclosed_quote_marks_record(spark):
     got = multiline.assemble_records(lines_df(spark, {"f": ["a", '"open', "rest"]})).collect()
     assert sorted((r.first_line, r.unclosed) for r in got) == [(1, False), (2, True)]
