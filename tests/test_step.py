@@ -72,6 +72,26 @@ def test_states_are_followed_from_the_first_open_quote_only(spark, monkeypatch):
                    ("g", 1): '"a",b', ("g", 2): '"c",d'}
 
 
+def test_lines_stay_where_they_are_when_few_records_span_lines(spark):
+    """Made-up lines; the few lines of longer records are looked up, the others are not moved to find them."""
+    frame = lines_df(spark, {"f": ["a,b", 'c,"two', 'lines",d', "e"], "g": ["a,b"]})
+    records = multiline.assemble_records(frame)
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.source_file, r.first_line) for r in records.collect()) == [("f", 1), ("f", 2), ("f", 4), ("g", 1)]
+
+
+def test_records_of_repeated_and_missing_lines(spark):
+    """Made-up lines that come twice, or lack their text, number or file."""
+    rows = [("f", 1, "h"), ("f", 2, 'a,"open'), ("f", 3, None), ("f", 4, 'closed",b'), ("f", 4, 'closed",b'),
+            ("f", 5, '"c",d'), ("f", 5, '"c",d'), ("f", None, '"x",y'), (None, 1, "n"), (None, 2, 'z,"open'),
+            ("g", 1, ""), ("g", 2, ""), ("g", 3, None)]
+    frame = spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+    got = [(r.source_file, r.first_line, r.record) for r in multiline.assemble_records(frame).collect()]
+    assert sorted(got, key=repr) == sorted([
+        ("f", 1, "h"), ("f", 2, 'a,"open\nclosed",b\nclosed",b'), ("f", 5, '"c",d'), ("f", 5, '"c",d'),
+        ("f", None, '"x",y'), (None, 1, "n"), (None, 2, 'z,"open'), ("g", 1, "")], key=repr)
+
+
 def test_verdict_of_files_is_found_once(spark):
     cleaned, verdict = step.step_outcomes(lines_df(spark, {"a": [HEADER_LINE, GOOD], "b": [GOOD]}))
     assert {r.source_file: r.clean_ok for r in verdict.collect()} == {"a": True, "b": False}
