@@ -66,7 +66,7 @@ def create_processed_table(spark: SparkSession, name: str) -> None:
 
 
 def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame, table: str,
-                       staging_dir: str, processed_table: str, budget: int = 1) -> DataFrame:
+                       staging_dir: str, processed_table: str, budget: int = 1, all_uploads: bool = False) -> DataFrame:
     """Load every named file not yet processed; return this run's per-file report.
 
     ``names`` has a ``name`` column (repeats allowed); ``lines`` gives
@@ -75,12 +75,17 @@ def load_arrived_files(spark: SparkSession, names: DataFrame, lines: DataFrame,
     ``over_budget`` or ``loaded``. Rows are appended, then the files are
     recorded as processed. A load that stopped in between is repeated file by
     file: each file's rows replace those of its earlier attempt.
+
+    ``all_uploads`` says that ``lines`` holds all files ever uploaded. Runs after
+    the first then need few of them, and pick these out once.
     """
     fields = catalog.table_fields(spark, table)
     create_processed_table(spark, processed_table)
     done = spark.table(processed_table).select("name")
     new = saved(names.select("name").distinct().join(done, "name", "left_anti"), "names")
     file_lines = lines.join(new.withColumnRenamed("name", step.FILE), step.FILE, "left_semi")
+    if all_uploads and not done.isEmpty():
+        file_lines = saved(file_lines, "new_lines")
     cleaned, verdict = step.step_outcomes(file_lines)
     staged = saved(step.staged_records(cleaned), "staged")
     # A refused file has nothing to stage; the number of files written is what takes the time here.

@@ -41,7 +41,7 @@ def start_step_load(spark: SparkSession, events_path: str, lines: DataFrame | Ca
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not callable(lines):
-            arrivals.load_arrived_files(spark, batch, lines, table, staging_dir, processed_table, budget)
+            arrivals.load_arrived_files(spark, batch, lines, table, staging_dir, processed_table, budget, all_uploads=True)
             return
         there = lines(batch)
         seen = there.select(F.col("source_file").alias("name")).distinct()

@@ -216,6 +216,32 @@ def test_arrivals_load_each_file_once(spark, scratch):
     assert spark.table(f"{db}.apps").where(F.col("price") == 0.99).count() == 3
 
 
+def test_later_loads_pick_out_the_new_lines_once(spark, scratch, monkeypatch):
+    """Made-up lines, some twice or without file, number or text; the first load reads them all where they are."""
+    db = "l" + os.path.basename(scratch).replace("-", "_").lower()
+    catalog.create_database(spark, db, os.path.join(scratch, "db"))
+    fields = [catalog.Field(f.name, f.dataType.simpleString().upper(), f.name == "app") for f in APP_SCHEMA]
+    catalog.create_table(spark, f"{db}.apps", fields)
+    rows = [("a.csv", 1, HEADER_LINE), ("a.csv", 2, GOOD), ("b.csv", 1, HEADER_LINE), ("b.csv", 2, GOOD),
+            ("b.csv", 2, GOOD), ("b.csv", 3, None), ("b.csv", None, GOOD), (None, 1, HEADER_LINE), (None, 2, GOOD)]
+    path = os.path.join(scratch, "lines")
+    spark.createDataFrame(rows, "source_file string, line_no bigint, value string").write.parquet(path)
+    read, outcomes = [], step.step_outcomes
+
+    def seen(lines, *rest):
+        read.append({os.path.basename(os.path.dirname(f)).split("-")[0] for f in lines.inputFiles()})
+        return outcomes(lines, *rest)
+
+    monkeypatch.setattr(step, "step_outcomes", seen)
+    for name in "a.csv", "b.csv":
+        names = spark.createDataFrame([("a.csv",), (name,), (None,)], "name string")
+        arrivals.load_arrived_files(spark, names, spark.read.parquet(path), f"{db}.apps", os.path.join(scratch, "staged"),
+                                    f"{db}.processed", all_uploads=True)
+    assert "lines" in read[0] and read[1] == {"new_lines"}
+    assert {r.name: r.rows_appended for r in spark.table(f"{db}.processed").collect() if r.name} == {"a.csv": 1, "b.csv": 2}
+    assert spark.table(f"{db}.apps").count() == 3
+
+
 def test_new_file_detection_stream_emits_each_name_once(spark, scratch):
     import datetime as dt
 
