profile_outcome_comparison: keep its checks small enough to be compiled

Symptom: Comparing the three cleaning profiles took far more CPU than splitting and checking the lines should.
Evidence: Spark put all checks into one generated method of 11,240 bytes. The JVM does not compile methods over 8000 bytes, so every line went through its interpreter. Each line was also searched for fields three times.
Fix: The step profile's checks come after those of the lenient and strict profiles, in a method of their own; the largest now has 7,433 bytes. Lines are split once, and again only where the step reader would split them differently.
Effect: at 1 GB of input CPU 1056 -> 608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 100 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4902 -> 2570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 175 -> 83 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 837 -> 574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,9 +38,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_well_formed(line: Column | str) -> Column:
-    """True when every quoted field of the line is closed and ends at a comma or the end."""
-    return _col(line).rlike(WELL_FORMED)
+def is_well_formed(line: Column | str, raw: Column | None = None) -> Column:
+    """True when every quoted field of the line is closed and ends at a comma or the end.
+
+    With the line's ``raw_fields`` at hand, they tell it without another search.
+    """
+    return _col(line).rlike(WELL_FORMED) if raw is None else well_formed_from_raw(line, raw)
 
 
 def raw_fields(line: Column | str) -> Column:
@@ -70,9 +73,9 @@ def unquote_field(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_values(line: Column | str) -> Column:
-    """All field values of a line, in order."""
-    return values_of_raw(raw_fields(line))
+def field_values(line: Column | str, raw: Column | None = None) -> Column:
+    """All field values of a line, in order, from its ``raw_fields`` if they are at hand."""
+    return values_of_raw(raw_fields(line) if raw is None else raw)
 
 
 def values_of_raw(raw: Column) -> Column:

@@ -125,30 +125,39 @@ def profile_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFram
 def profile_outcomes(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, lenient, strict, step)`` for every line.
 
-    The split runs once in a generator; the values every profile needs are
-    computed once in projections; the outcomes only combine those values.
+    Each line is split once for the lenient and the strict profile. The step
+    reader splits a well-formed line without line feeds in the same way, so only
+    other lines are split again for it. It comes after the other two outcomes:
+    all checks in one step would make a method too large for the JVM to compile.
     """
     from storefeed.functions import csvtext
     from storefeed.plans import step as step_plan
 
-    split = records.materialize(lines.select(*KEY, "value"), {
-        "_well_formed": csvtext.is_well_formed("value"),
-        "_values": csvtext.field_values("value"),
-        "_cells": csvtext.record_values("value"),
+    v, n = F.col("value"), F.col("line_no")
+    raw = records.materialize(lines.select(*KEY, "value"), {"_raw": csvtext.raw_fields("value")})
+    split = records.materialize(raw, {
+        "_well_formed": csvtext.is_well_formed("value", F.col("_raw")),
+        "_values": csvtext.field_values("value", F.col("_raw")),
     })
-    lenient_typed = {k: v for k, v in cleaning.typed_lenient("_values").items() if k in ("reviews", "price")}
+    typed = cleaning.typed_lenient("_values")
+    lenient_typed = {k: typed[k] for k in ("reviews", "price")}
     split = records.project_once(split, {f"_l_{k}": v for k, v in lenient_typed.items()})
     split, strict_parts = cleaning.strict_stage(split, "_values")
-    split, step_parts = step_plan.step_stage(split, "_cells")
-    v, n = F.col("value"), F.col("line_no")
-    typed = cleaning.typed_lenient("_values")
     typed.update({k: F.col(f"_l_{k}") for k in lenient_typed})
     lenient, _, _ = cleaning.lenient_outcome(v, F.col("_well_formed"), "_values", typed)
+    split = records.project_once(split, {
+        "_lenient": lenient, "_strict": cleaning.strict_outcome(n, v, "_values", strict_parts)})
+
+    same_split = F.col("_well_formed") & ~F.contains("value", F.lit("\n"))
+    split = records.materialize(split, {
+        "_cells": F.when(same_split, F.col("_values")).otherwise(csvtext.record_values("value"))})
+    split, step_parts = step_plan.step_stage(split, "_cells")
+    lenient = F.col("_lenient")
     return split.select(
         *KEY,
         F.when(lenient.isin("empty", "header"), F.lit("drop"))
         .when(lenient == "rejected", F.lit("reject")).otherwise(F.lit("kept")).alias("lenient"),
-        cleaning.strict_outcome(n, v, "_values", strict_parts).alias("strict"),
+        F.col("_strict").alias("strict"),
         step_plan.step_outcome(n, v, "_cells", step_parts).alias("step"),
     )
 

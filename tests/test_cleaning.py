@@ -74,6 +74,26 @@ def test_profile_outcomes(outcomes, i, case):
     assert r.step == stepped
 
 
+def test_profiles_on_odd_lines(spark):
+    """Made-up lines: line feeds within a line, broken quotes, repeats and missing parts."""
+    good = 'App,TOOLS,4.1,159,19M,"10,000+",Free,0,Everyone,Tools,"January 7, 2018",1.0,4.0 and up'
+    cases = [
+        ("f", 2, good, "kept", "kept", "kept"),
+        ("f", 2, good, "kept", "kept", "kept"),
+        ("f", 3, good.replace("App", '"A\nB"'), "kept", "kept", "kept"),
+        ("f", 4, good.replace("App", '"A" b'), "reject", "kept", "kept"),
+        ("f", 5, good.replace("4.0 and up", '"4.0'), "reject", "kept", "kept"),
+        ("f", 6, good.replace("4.0 and up", "\n4.0"), "kept", "kept", "drop"),
+        ("f", 7, None, "reject", "fail", "drop"),
+        ("f", 8, "", "drop", "drop", "drop"),
+        ("f", None, good, "kept", "kept", "kept"),
+        (None, 1, good, "kept", "drop", "fail"),
+    ]
+    frame = spark.createDataFrame([c[:3] for c in cases], "source_file string, line_no bigint, value string")
+    got = [tuple(r) for r in line_plans.profile_outcomes(frame).collect()]
+    assert sorted(got, key=repr) == sorted([c[:2] + c[3:] for c in cases], key=repr)
+
+
 def test_lenient_values(spark):
     values = [row(), row(size="1M2K"), row(installs='"5,000,000,000+"'), row(last_updated='"February 30, 2018"'),
               row(rating="NaN", current_ver=""), row(last_updated="1.0.19")]

@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, no shuffle in cleaning, filters at the scan."""
 
 import os
+import re
 
 import pytest
 
@@ -36,3 +37,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(df)
     assert "ReadSchema: struct<category:string,rating:double>" in text
     assert "PushedFilters: [IsNotNull(category), IsNotNull(rating)]" in text
+
+
+def test_profile_comparison_is_compiled(spark, data_dir, capsys):
+    """The JVM leaves methods over 8000 bytes to its interpreter, which is several times slower."""
+    lines.profile_outcome_comparison(spark, os.path.join(data_dir, "sf0.001")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
